@@ -51,6 +51,7 @@ def export_report(df: DataFrame, location: str) -> DataFrame:
     (
         as_text.write.mode("errorifexists")
         .option("header", True).option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
         .csv(location)
     )
     return (
