@@ -41,7 +41,8 @@ def _exists(spark: SparkSession, location: str) -> bool:
 def export_report(df: DataFrame, location: str) -> DataFrame:
     """Write ``df`` as CSV with a header line into a new folder and return what a reader finds there.
 
-    Every value is written as text: NULL as an empty field, decimals in plain notation.
+    Every value is written as text: NULL as an empty field, empty text as ``""``,
+    decimals in plain notation.
     Fields with commas, quotes or line breaks are quoted, so they read back unchanged.
     """
     spark = df.sparkSession
@@ -55,7 +56,10 @@ def export_report(df: DataFrame, location: str) -> DataFrame:
         .csv(location)
     )
     return (
+        # An unquoted empty field is NULL and a quoted one ("") is empty text; the
+        # reader's NULL marker is set apart from "" so the two stay distinct.
         spark.read.option("header", True).option("escape", '"').option("multiLine", True)
+        .option("nullValue", "\u0000").option("emptyValue", "")
         .schema(", ".join(f"`{c}` string" for c in df.columns))
         .csv(location)
     )
