@@ -113,8 +113,7 @@ def frequent_genre_sets(store: Store, min_support: float = 0.01) -> DataFrame:
     total = baskets.select(F.count(F.lit(1))).scalar()
     model = FPGrowth(itemsCol="items", minSupport=max(min_support * (1 - 1e-9), 0.0), minConfidence=1.0).fit(baskets)
     sets = model.freqItemsets.select(F.array_sort("items").alias("genre_ids"), F.col("freq").alias("baskets"))
-    # genre is a small fixed reference table: broadcast it to name the ids of each set.
-    genre = F.broadcast(store["genre"].select(F.col("genre_id").alias("_id"), F.col("name").alias("_name")))
+    genre = store["genre"].select(F.col("genre_id").alias("_id"), F.col("name").alias("_name"))
     named = (
         sets.select("genre_ids", "baskets", F.posexplode("genre_ids").alias("_pos", "_id"))
         .join(genre, "_id", "left")

@@ -68,8 +68,7 @@ def with_catalogue(df: DataFrame, store: Store, album: bool = False, artist: boo
     if artist:
         out = out.join(store["artist"].select("artist_id", F.col("name").alias("artist_name")), "artist_id")
     if genre:
-        # genre is a small fixed reference table, so it is safe to broadcast.
-        out = out.join(F.broadcast(store["genre"].select("genre_id", F.col("name").alias("genre_name"))), "genre_id")
+        out = out.join(store["genre"].select("genre_id", F.col("name").alias("genre_name")), "genre_id")
     return out
 
 
