@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from storelens.functions.dates import midnight, period_start
 from storelens.functions.numbers import MONEY_SUM, ratio_half_up
 from storelens.functions.sqltext import cents, half_up
+from storelens.plans.facts import distinct_invoices
 from storelens.sources.store import Store, load_store
 
 CAMPAIGN_START = "2019-01-01"
@@ -71,6 +72,20 @@ def sales_trend(store: Store, grain: str = "month") -> DataFrame:
     )
 
 
+def monthly_arpu(store: Store, grain: str = "month") -> DataFrame:
+    """Average revenue per buying customer per calendar month, quarter or year.
+
+    Redelivered invoice copies are removed first.  ``arpu`` is revenue over distinct
+    buyers of the period, 2 places, half up.
+    """
+    per_period = distinct_invoices(store).groupBy(period_start("invoice_date", grain).alias("period_start")).agg(
+        F.sum("total").cast(MONEY_SUM).alias("revenue"),
+        F.count(F.lit(1)).alias("orders"),
+        F.count_distinct("customer_id").alias("buyers"),
+    )
+    return per_period.select("*", ratio_half_up(F.col("revenue"), F.col("buyers")).alias("arpu"))
+
+
 def country_yoy_growth(store: Store) -> DataFrame:
     """Year-over-year header revenue growth per billing country (percent, 2 places).
 
@@ -107,6 +122,10 @@ def run_sales_trend(spark: SparkSession, location: str) -> DataFrame:
     return sales_trend(load_store(spark, location))
 
 
+def run_monthly_arpu(spark: SparkSession, location: str) -> DataFrame:
+    return monthly_arpu(load_store(spark, location))
+
+
 def run_country_yoy_growth(spark: SparkSession, location: str) -> DataFrame:
     return country_yoy_growth(load_store(spark, location))
 
@@ -140,6 +159,15 @@ SELECT date_trunc('month', invoice_date)::DATE AS period_start, CAST(SUM(total)
 FROM invoice GROUP BY 1
 """
 
+MONTHLY_ARPU_SQL = f"""
+WITH m AS (
+  SELECT date_trunc('month', invoice_date)::DATE AS period_start, CAST(SUM(total) AS DECIMAL(20,2)) AS revenue,
+         COUNT(*) AS orders, COUNT(DISTINCT customer_id) AS buyers
+  FROM (SELECT DISTINCT ON (invoice_id) * FROM invoice) GROUP BY 1
+)
+SELECT period_start, revenue, orders, buyers, {half_up(cents("revenue"), "buyers * 100", 2)} AS arpu FROM m
+"""
+
 COUNTRY_YOY_GROWTH_SQL = f"""
 WITH y AS (SELECT billing_country, CAST(year(invoice_date) AS INTEGER) AS year, SUM(total) AS revenue FROM invoice GROUP BY 1, 2)
 SELECT a.billing_country, a.year, CAST(a.revenue AS DECIMAL(20,2)) AS revenue, CAST(b.revenue AS DECIMAL(20,2)) AS prior_revenue,
