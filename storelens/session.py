@@ -22,6 +22,12 @@ def local_session(app_name: str = "storelens", cores: str = "*", shuffle_partiti
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        # The streaming jobs keep every invoice id they have seen; RocksDB keeps that
+        # state on local disk instead of executor memory.
+        .config(
+            "spark.sql.streaming.stateStore.providerClass",
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        )
         .getOrCreate()
     )
 
