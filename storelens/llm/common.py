@@ -55,16 +55,16 @@ def running_total(df: DataFrame, group: Sequence[str], order: str, value: str, n
     one task.
     """
     bits = max(1, math.ceil(math.log2(max(rows, 2)) / 2))
-    sliced = df.withColumn("slice", F.shiftrightunsigned(F.col(order), 64 - bits))
-    keys = [*group, "slice"]
-    earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    sliced = df.withColumn("slice_number", F.shiftrightunsigned(F.col(order), 64 - bits))
+    keys = [*group, "slice_number"]
+    earlier = Window.partitionBy(*group).orderBy("slice_number").rowsBetween(Window.unboundedPreceding, -1)
     starts = (
-        sliced.groupBy(*keys).agg(F.sum(value).alias("total"))
-        .select(*keys, F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start"))
+        sliced.groupBy(*keys).agg(F.sum(value).alias("slice_total"))
+        .select(*keys, F.coalesce(F.sum("slice_total").over(earlier), F.lit(0)).alias("slice_start"))
     )
     inside = Window.partitionBy(*keys).orderBy(order, *sorted(set(df.columns) - {order, *group})).rowsBetween(Window.unboundedPreceding, -1)
     return (
         sliced.join(starts, keys)
-        .withColumn(name, F.col("start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
-        .drop("slice", "start")
+        .withColumn(name, F.col("slice_start") + F.coalesce(F.sum(value).over(inside), F.lit(0)))
+        .drop("slice_number", "slice_start")
     )
