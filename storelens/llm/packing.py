@@ -21,6 +21,7 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,31 +35,68 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 TOKENIZER = "word_bpe_49k.json"
 # Known words are forgotten beyond this count, to bound a task's memory.
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 500_000
+# Pieces are handed to Spark in batches of this size.
+OUTPUT_ROWS = 1000
 # The search for one filling keeps the best one found after so many steps.
 SEARCH_STEPS = 300
 
 
 class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit numbers, for a tokenizer that never joins words.
+    """Token ids of texts, as little-endian 32-bit numbers, for a lower-casing word tokenizer.
 
-    The tokenizer drops white space and splits there first, so each word is looked up once.
+    Such a tokenizer splits at white space, and between letters and punctuation, before it
+    merges anything, so each word is looked up once, without its case and final stop.
     """
 
     def __init__(self, path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.endings = {b"": b""} | {end: self._tokens(end.decode()) for end in (b".", b",")}
+
+    def _tokens(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
+
+    def _tokens_of_each(self, words: list[str]) -> list[bytes]:
+        """Tokens of words made of letters, which the tokenizer can take in one text."""
+        ids = self._tokens(" ".join(words))
+        ends = 4 * (np.flatnonzero(self.closes_word[np.frombuffer(ids, "<u4")]) + 1)
+        if len(ends) != len(words):  # lower-casing put a mark between some word's letters
+            return list(map(self._tokens, words))
+        cuts = ends.tolist()
+        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
+
+    def _learn(self, words: set[bytes]) -> None:
+        parts = {}
+        for word in words:
+            ends = word[-1:] in self.endings and word[-2:-1].isalpha()
+            stem, ending = (word[:-1], word[-1:]) if ends else (word, b"")
+            parts[word] = (stem if b"<|" in stem else stem.lower()), ending  # special tokens keep their case
+        stems = [stem.decode() for stem in {stem for stem, _ in parts.values()}.difference(self.known)]
+        plain = [stem for stem in stems if stem.isalpha()]
+        self.known.update(zip(map(str.encode, plain), self._tokens_of_each(plain)))
+        self.known.update((stem.encode(), self._tokens(stem)) for stem in stems if not stem.isalpha())
+        self.known.update({word: self.known[stem] + self.endings[ending] for word, (stem, ending) in parts.items()})
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
-        new = list(set(words).difference(self.known))
-        if new:
-            if len(self.known) > KNOWN_WORDS:
-                self.known.clear()
-                new = list(set(words))
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-        return b"".join(map(self.known.__getitem__, words))
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        tokens = list(map(self.known.get, words))
+        if None in tokens:
+            self._learn({word for word, known in zip(words, tokens) if known is None})
+            tokens = map(self.known.__getitem__, words)
+        return b"".join(tokens)
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs."""
+    return WordTokenizer(path)
 
 
 def token_pieces(
@@ -72,19 +110,26 @@ def token_pieces(
     """
     end = np.array([end_token], "<u4").tobytes()
 
+    types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+
+    def batch_of(rows: list[tuple]) -> pa.RecordBatch:
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+        return pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = WordTokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
+        words = word_tokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), tokenizer))
+        rows: list[tuple] = []
         for batch in batches:
-            rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.binary())):
+            for doc_id, text in zip(batch.column(0), batch.column(1).cast(pa.binary())):
                 ids = words.encode(text.as_py() or b"") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
-                    rows.append((doc_id, piece, start // 4, len(part) // 4, part))
-            types = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-            for i in range(0, len(rows), 2000):
-                columns = [pa.array(c, t) for c, t in zip(zip(*rows[i : i + 2000]), types)]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "piece", "start", "length", "ids"])
+                    rows.append((doc_id.as_py(), piece, start // 4, len(part) // 4, part))
+                    if len(rows) == OUTPUT_ROWS:
+                        yield batch_of(rows)
+                        rows = []
+        if rows:
+            yield batch_of(rows)
 
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, schema)
