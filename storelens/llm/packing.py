@@ -87,9 +87,11 @@ class WordTokenizer:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         tokens = list(map(self.known.get, words))
-        if None in tokens:
-            self._learn({word for word, known in zip(words, tokens) if known is None})
-            tokens = map(self.known.__getitem__, words)
+        new = [i for i, known in enumerate(tokens) if known is None]
+        if new:
+            self._learn({words[i] for i in new})
+            for i in new:
+                tokens[i] = self.known[words[i]]
         return b"".join(tokens)
 
 
