@@ -22,6 +22,7 @@ import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ from storelens.llm.common import read_table, running_total, stored
 SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 TOKENIZER = "word_bpe_49k.json"
-# Known words are forgotten beyond this count, to bound a task's memory.
-KNOWN_WORDS = 500_000
+# To bound a task's memory, words are forgotten that didn't occur again while so many others did.
+KNOWN_WORDS = 200_000
 # Pieces are handed to Spark in batches of this size.
 OUTPUT_ROWS = 1000
 # The search for one filling keeps the best one found after so many steps.
@@ -43,53 +44,56 @@ SEARCH_STEPS = 300
 
 
 class WordTokenizer:
-    """Token ids of texts, as little-endian 32-bit numbers, for a lower-casing word tokenizer.
+    """Token ids of texts, as little-endian 32-bit numbers, for a tokenizer that never joins words.
 
     Such a tokenizer splits at white space, and between letters and punctuation, before it
-    merges anything, so each word is looked up once, without its case and final stop.
+    merges anything, so each word has to be looked up only once.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         vocabulary = self.tokenizer.get_vocab()
-        self.closes_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.closes_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.endings = {b"": b""} | {end: self._tokens(end.decode()) for end in (b".", b",")}
+        self.closing = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.closing[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
 
     def _tokens(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4").tobytes()
 
-    def _tokens_of_each(self, words: list[str]) -> list[bytes]:
-        """Tokens of words made of letters, which the tokenizer can take in one text."""
-        ids = self._tokens(" ".join(words))
-        ends = 4 * (np.flatnonzero(self.closes_word[np.frombuffer(ids, "<u4")]) + 1)
-        if len(ends) != len(words):  # lower-casing put a mark between some word's letters
-            return list(map(self._tokens, words))
-        cuts = ends.tolist()
-        return [ids[a:b] for a, b in zip([0, *cuts], cuts)]
-
-    def _learn(self, words: set[bytes]) -> None:
-        parts = {}
+    def _learn(self, words: list[bytes]) -> None:
+        """Look up new words; those of letters, with or without punctuation after them, in one text."""
+        plain, texts, parts = [], [], []
         for word in words:
-            ends = word[-1:] in self.endings and word[-2:-1].isalpha()
-            stem, ending = (word[:-1], word[-1:]) if ends else (word, b"")
-            parts[word] = (stem if b"<|" in stem else stem.lower()), ending  # special tokens keep their case
-        stems = [stem.decode() for stem in {stem for stem, _ in parts.values()}.difference(self.known)]
-        plain = [stem for stem in stems if stem.isalpha()]
-        self.known.update(zip(map(str.encode, plain), self._tokens_of_each(plain)))
-        self.known.update((stem.encode(), self._tokens(stem)) for stem in stems if not stem.isalpha())
-        self.known.update({word: self.known[stem] + self.endings[ending] for word, (stem, ending) in parts.items()})
+            text = word.decode()
+            letters = text.rstrip(punctuation)
+            if letters.isalpha():
+                plain.append(word)
+                texts.append(text)
+                parts.append(1 if letters == text else 2)
+            else:
+                self.known[word] = self._tokens(text)
+        ids = self._tokens(" ".join(texts))
+        ends = np.flatnonzero(self.closing[np.frombuffer(ids, "<u4")])
+        last = np.cumsum(parts, dtype=np.int64)
+        if plain and last[-1] == len(ends):
+            cuts = (4 * ends[last - 1] + 4).tolist()
+            self.known.update(zip(plain, (ids[a:b] for a, b in zip([0, *cuts], cuts))))
+        else:  # lower-casing put a mark between some word's letters
+            self.known.update(zip(plain, map(self._tokens, texts)))
 
     def encode(self, text: bytes) -> bytes:
         words = text.split()
         if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
+            self.known, self.older = {}, self.known
         tokens = list(map(self.known.get, words))
         new = [i for i, known in enumerate(tokens) if known is None]
         if new:
-            self._learn({words[i] for i in new})
+            wanted = {words[i] for i in new}
+            again = [word for word in wanted if word in self.older]
+            self.known.update(zip(again, map(self.older.get, again)))
+            self._learn(list(wanted.difference(again)))
             for i in new:
                 tokens[i] = self.known[words[i]]
         return b"".join(tokens)
