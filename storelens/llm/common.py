@@ -31,6 +31,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
+    """About ``rows`` rows (or all, if there are fewer), at most twice as many, picked by a hash of ``key``.
+
+    The pick happens where the rows are, so no task sends more than its part of the sample.
+    """
+    share = min(1.0, rows / max(df.count(), 1))
+    return df.where(F.pmod(F.xxhash64(F.col(key), F.lit("sample")), F.lit(1_000_000)) < share * 1_000_000).limit(2 * rows)
+
+
 def row_key() -> Column:
     """Tells documents apart even where ``doc_id`` is null or repeated with another text."""
     return F.struct(F.col("doc_id"), F.xxhash64("text").alias("text_hash"))

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import read_table
+from storelens.llm.common import bounded_sample, read_table
 
 # Tags that stay inside a block; any other tag starts a new one.
 INLINE = frozenset(
@@ -232,13 +232,13 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
 
 
 def fit_on_pages(pages: DataFrame, sample_pages: int = SAMPLE_PAGES) -> np.ndarray:
-    """Fit the classifier on at most ``sample_pages`` pages, chosen by a hash of their id.
+    """Fit the classifier on about ``sample_pages`` pages, picked by a hash of their id.
 
     Pages over ``SAMPLE_PAGE_CHARS`` are left out of the sample, which bounds its size.
     """
-    short = pages.where(F.length("html") <= SAMPLE_PAGE_CHARS)
-    sample = short.orderBy(F.xxhash64("page_id"), "html").select("html").limit(sample_pages).collect()
-    return fit_weights([block for row in sample for block in page_blocks(row["html"])])
+    short = pages.where(F.length("html") <= SAMPLE_PAGE_CHARS).select("page_id", "html")
+    sample = sorted(row["html"] for row in bounded_sample(short, "page_id", sample_pages).collect())
+    return fit_weights([block for html in sample for block in page_blocks(html)])
 
 
 def extracted_texts(pages: DataFrame, weights: np.ndarray) -> DataFrame:

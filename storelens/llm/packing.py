@@ -36,7 +36,7 @@ SEQUENCE_TOKENS = 4096
 END_TOKEN = 1
 TOKENIZER = "word_bpe_49k.json"
 # To bound a task's memory, words are forgotten that didn't occur again while so many others did.
-KNOWN_WORDS = 200_000
+KNOWN_WORDS = 350_000
 # Pieces are handed to Spark in batches of this size.
 OUTPUT_ROWS = 1000
 # The search for one filling keeps the best one found after so many steps.

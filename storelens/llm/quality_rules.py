@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from storelens.llm.common import read_table, stored
+from storelens.llm.common import bounded_sample, read_table, stored
 
 SYMBOLS = b"#*$%&|<>"
 WHITE_SPACE = b" \t\n\x0b\f\r"
@@ -38,7 +38,7 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 
 TREES = 200
 TREE_ROWS = 256
-# At most this many labelled documents are used to grow the trees.
+# About this many labelled documents are used to grow the trees, twice as many at most.
 SAMPLE_ROWS = 20_000
 # Scores are counted in this many bins to place the threshold.
 SCORE_BINS = 2000
@@ -205,7 +205,7 @@ def fit_quality_model(stats: DataFrame, labels: DataFrame) -> QualityModel:
     kind = labels.where("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     plain = (F.col("n_words") >= MIN_WORDS) & (100 * F.col("n_repeat_words") <= MAX_REPEAT_PERCENT * F.col("n_words"))
     labelled = stored(stats.where(plain).join(kind, "doc_id"), "labelled-statistics")
-    sample = labelled.orderBy(F.xxhash64("doc_id"), *STATISTICS).limit(SAMPLE_ROWS).toPandas()
+    sample = bounded_sample(labelled, "doc_id", SAMPLE_ROWS).toPandas().sort_values(["doc_id", *STATISTICS], ignore_index=True)
     model = QualityModel.fit(sample)
     scored = judged(labelled, model).groupBy(F.floor(F.col("anomaly") * SCORE_BINS).alias("bin")).agg(
         F.sum((F.col("quality") == 1).cast("long")).alias("good"), F.sum((F.col("quality") == 0).cast("long")).alias("bad")
