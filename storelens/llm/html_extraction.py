@@ -143,14 +143,20 @@ def features(blocks: list[Block]) -> np.ndarray:
 
 
 def fit_weights(blocks: list[Block], rounds: int = 25) -> np.ndarray:
-    """Logistic weights from blocks whose part of the page is named, drawn towards ``PRIOR_WEIGHTS``."""
+    """Logistic weights from blocks whose part of the page is named, drawn towards ``PRIOR_WEIGHTS``.
+
+    Content and boilerplate count alike in sum; without blocks of both kinds the prior stays.
+    """
     named = [b for b in blocks if b.evidence]
     prior = weights = np.array(PRIOR_WEIGHTS)
     x, y = features(named), np.array([b.evidence > 0 for b in named], float)
+    if not 0 < y.sum() < len(y):
+        return prior
+    counts = np.where(y > 0, len(y) / 2 / y.sum(), len(y) / 2 / (len(y) - y.sum()))
     for _ in range(rounds):
         p = 1 / (1 + np.exp(-np.clip(x @ weights, -30, 30)))
-        slope = x.T @ (p - y) + (weights - prior)
-        curve = (x * (p * (1 - p))[:, None]).T @ x + np.eye(len(prior))
+        slope = x.T @ (counts * (p - y)) + (weights - prior)
+        curve = (x * (counts * p * (1 - p))[:, None]).T @ x + np.eye(len(prior))
         weights = weights - np.linalg.solve(curve, slope)
     return weights
 
