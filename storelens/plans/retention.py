@@ -16,7 +16,9 @@ from storelens.functions.dates import DateLike, anchor_date, latest_invoice_date
 from storelens.functions.numbers import MEAN6, MONEY_SUM, mean_half_up, percent_half_up, ratio_half_up
 from storelens.functions.sqltext import cents, half_up
 from storelens.functions.text import full_name
+from storelens.operators.ranks import count_below
 from storelens.plans.facts import buyer_activity, customer_summary
+from storelens.session import shared_root
 from storelens.sources.store import Store, load_store
 
 
@@ -202,6 +204,28 @@ def high_value_churned(store: Store, as_of: DateLike = None, months: int = 6, mi
     return churned.filter(F.col("total_spent") * count.cast("decimal(20,0)") >= total)
 
 
+def churned_value_tiers(store: Store, as_of: DateLike = None, months: int = 6) -> DataFrame:
+    """Churned customers in tiers by lifetime spend: the list for win-back offers.
+
+    Each tier holds about a third of them; customers who spent the same share a tier.
+    """
+    churned = customer_lifetime_value(store, as_of, months).where("customer_category = 'churned customer'").checkpoint()
+    lower = 3 * F.col("lower")
+    count = churned.count()
+    return (
+        count_below(churned, "total_spent", "lower").join(store["store_customer"].select("customer_id", "email"), "customer_id")
+        .select(
+            "customer_id", "customer_full_name", "email", "latest_purchase", "total_orders", "total_spent",
+            F.when(lower < count, "Low").when(lower < 2 * count, "Mid").otherwise("High").alias("value_tier"),
+        )
+    )
+
+
+def run_churned_value_tiers(spark: SparkSession, location: str) -> DataFrame:
+    shared_root(spark)
+    return churned_value_tiers(load_store(spark, location))
+
+
 def run_latest_sale_date(spark: SparkSession, location: str) -> DataFrame:
     return latest_sale_date(load_store(spark, location))
 
@@ -315,19 +339,31 @@ FROM s {join} recent r ON s.customer_id = r.customer_id
 CUSTOMER_RISK_SQL = _risk_sql(False)
 CUSTOMER_RISK_WITH_DORMANT_SQL = _risk_sql(True)
 
-CUSTOMER_LIFETIME_VALUE_SQL = f"""
-SELECT c.customer_id, {_NAME} AS customer_full_name,
-       CAST(MIN(i.invoice_date) AS DATE) AS first_purchase, CAST(MAX(i.invoice_date) AS DATE) AS latest_purchase,
-       CAST(date_diff('day', CAST(MIN(i.invoice_date) AS DATE), CAST(MAX(i.invoice_date) AS DATE)) AS INTEGER) AS tenure,
-       CAST(SUM(i.total) AS DECIMAL(20,2)) AS total_spent, COUNT(*) AS total_orders,
-       {half_up(cents("SUM(i.total)"), "COUNT(*) * 100", 2)} AS avg_order_amount,
-       CASE WHEN CAST(MAX(i.invoice_date) AS DATE) < {_cutoff_sql(6)} THEN 'churned customer' ELSE 'Active customer' END AS customer_category
-FROM store_customer c JOIN invoice i ON c.customer_id = i.customer_id
-GROUP BY c.customer_id, c.first_name, c.last_name
+BUYER_VALUE_SQL = f"""
+WITH buyers AS (
+    SELECT customer_id, min(invoice_date)::DATE AS first_day, max(invoice_date)::DATE AS last_day,
+           sum(total) AS spend, count(*) AS orders
+    FROM invoice GROUP BY ALL
+)
+SELECT customer_id, {_NAME} AS customer_full_name, first_day AS first_purchase, last_day AS latest_purchase,
+       (last_day - first_day)::INTEGER AS tenure, spend::DECIMAL(20,2) AS total_spent, orders AS total_orders,
+       {half_up(cents("spend"), "orders * 100", 2)} AS avg_order_amount,
+       if(last_day < {_cutoff_sql(6)}, 'churned customer', 'Active customer') AS customer_category
+FROM buyers JOIN store_customer c USING (customer_id)
+"""
+
+CHURNED_VALUE_TIERS_SQL = f"""
+WITH churned AS (
+    SELECT *, rank() OVER (ORDER BY total_spent) - 1 AS lower, count(*) OVER () AS churned
+    FROM ({BUYER_VALUE_SQL}) WHERE customer_category = 'churned customer'
+)
+SELECT customer_id, customer_full_name, c.email, latest_purchase, total_orders, total_spent,
+       CASE (3 * lower) // churned WHEN 0 THEN 'Low' WHEN 1 THEN 'Mid' ELSE 'High' END AS value_tier
+FROM churned JOIN store_customer c USING (customer_id)
 """
 
 CLTV_SEGMENT_SUMMARY_SQL = f"""
-WITH clv AS ({CUSTOMER_LIFETIME_VALUE_SQL})
+WITH clv AS ({BUYER_VALUE_SQL})
 SELECT customer_category, COUNT(*) AS customers, CAST(SUM(total_spent) AS DECIMAL(20,2)) AS total_spent,
        {half_up(cents("SUM(total_spent)"), "COUNT(*) * 100", 2)} AS avg_spent,
        {half_up("SUM(tenure)", "COUNT(*)", 2)} AS avg_tenure,
@@ -345,7 +381,7 @@ FROM r GROUP BY customer_status
 """
 
 HIGH_VALUE_CHURNED_SQL = f"""
-WITH clv AS ({CUSTOMER_LIFETIME_VALUE_SQL})
+WITH clv AS ({BUYER_VALUE_SQL})
 SELECT * FROM clv
 WHERE customer_category = 'churned customer'
   AND CAST(total_spent * 100 AS HUGEINT) * (SELECT COUNT(*) FROM clv) >= (SELECT CAST(SUM(total_spent) * 100 AS HUGEINT) FROM clv)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -50,6 +51,11 @@ def job_location(spark: SparkSession, job: str, *parts: str) -> str:
     return "/".join([shared_root(spark), job, *parts])
 
 
+def store_job_location(spark: SparkSession, job: str, store_location: str) -> str:
+    """A stable location for a job's output that stores at other locations don't share."""
+    return job_location(spark, job, hashlib.sha256(store_location.rstrip("/").encode()).hexdigest()[:16])
+
+
 def fresh_location(spark: SparkSession, job: str) -> str:
     """A new, unused location for one run of a job (for outputs that must never be overwritten)."""
     return job_location(spark, job, uuid.uuid4().hex)

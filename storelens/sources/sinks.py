@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 def save_table(df: DataFrame, location: str, partition_by: Sequence[str] = (), format: str = "parquet") -> str:
     """Write ``df`` to ``location``, replacing an earlier write there; return the location."""
-    writer = df.write.mode("overwrite").format(format)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(format)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(location)

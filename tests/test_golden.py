@@ -36,6 +36,14 @@ def test_genre_share_rank_and_abroad(store):
     assert abroad == [("metal", D("3.00")), ("Jazz", D("2.00")), ("Rock", D("2.00"))]
 
 
+def test_ranked_genres_and_artist_genres(store):
+    # Line revenue in the USA by hand: Rock 13.01, Jazz 8.00, metal 8.00.
+    assert rows(products.top_genres_ranked(store), "genre_name", "total_sales", "genre_rank") == [
+        ("Rock", D("13.01"), 1), ("Jazz", D("8.00"), 2), ("metal", D("8.00"), 2)]
+    assert rows(products.top_artist_genres(store), "artist_name", "genre_name", "total_revenue") == [
+        ("Alpha", "Rock", D("13.01")), ("Beta", "Jazz", D("8.00")), ("Beta", "metal", D("8.00"))]
+
+
 def test_albums_and_artists(store):
     assert rows(products.top_albums(store), "album_title", "genre_name", "total_sales") == [
         ("First", "Rock", D("12.01")), ("Third", "Jazz", D("8.00")), ("Third", "metal", D("8.00")),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from storelens.plans import jobs
 from storelens.sources.sinks import export_report
 from storelens.sources.store import load_store
+from tests.golden_store import golden_store
 from tests.compare import assert_same, duck, rows_of_spark
 
 
@@ -47,6 +48,28 @@ def test_upsert_resumes_after_a_stop(spark, small_dir):
     assert_same(final, duck(small_dir), jobs.UPSERTED_SALES_LINES_SQL)
 
 
+def test_upsert_picks_up_late_invoices_and_changed_lines(spark):
+    target, whole = _fresh() + "/upsert", golden_store(spark)
+    late = whole.replace(
+        invoice=whole["invoice"].where("invoice_id <> 7"),
+        invoice_line=whole["invoice_line"].withColumn("quantity", F.when(F.col("invoice_id") == 9, 9).otherwise(F.col("quantity"))),
+    )
+    assert jobs.incremental_sales_upsert(late, target).where("invoice_id = 7").count() == 0
+    # Invoice 7 shares its day with invoice 10, which is already loaded.
+    again = jobs.incremental_sales_upsert(whole, target)
+    assert sorted((r.invoice_line_id, r.quantity) for r in again.collect()) == sorted(
+        (r.invoice_line_id, r.quantity) for r in whole["invoice_line"].collect())
+    days = spark.read.parquet(f"{target}/_commits").groupBy("day").count().where("count > 1").collect()
+    assert {str(r.day) for r in days} == {"2019-03-31", "2020-06-30"}
+
+
+def test_store_review_exports_every_report_with_its_rows(spark):
+    store = golden_store(spark)
+    rows = {r.report: r.rows for r in jobs.store_report_export(store, _fresh() + "/review").collect()}
+    assert rows.keys() == jobs.store_review(store).keys() and len(rows) >= 36
+    assert rows["inactive_customers"] == 3 and rows["latest_sale_date"] == 1
+
+
 def test_build_tables_replace_on_rerun(spark, small_dir):
     store = load_store(spark, small_dir)
     target = _fresh() + "/summary"
