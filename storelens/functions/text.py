@@ -11,7 +11,11 @@ def full_name(first: str = "first_name", last: str = "last_name") -> Column:
     return F.concat(F.col(first), F.lit(" "), F.col(last))
 
 
+def without_margins(col: Column | str) -> Column:
+    """A value without leading and trailing white space (Unicode aware)."""
+    return F.regexp_replace(F.col(col) if isinstance(col, str) else col, r"(?U)^\s+|\s+$", "")
+
+
 def normal_spelling(col: Column | str) -> Column:
     """A value with surrounding white space removed and letters lower-cased (Unicode aware)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.lower(F.regexp_replace(c, r"(?U)^\s+|\s+$", ""))
+    return F.lower(without_margins(col))

@@ -15,7 +15,7 @@ name merge and never pair with themselves.
 from __future__ import annotations
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.pairs import basket_pair_counts, line_pair_counts
@@ -68,6 +68,30 @@ def album_affinity(store: Store, n: int = 5) -> DataFrame:
     return _top_pairs(pairs, "album_1", "album_2", "album_frequent_purchases", n)
 
 
+def also_bought_albums(store: Store, n: int = 5) -> DataFrame:
+    """For each album the ``n`` albums most often found in the same orders, as cross-selling suggestions.
+
+    Albums are told apart by id; equal counts go to the smaller suggested id.
+    """
+    lines = store["invoice_line"].select("invoice_id", "track_id")
+    baskets = with_catalogue(lines, store, album=True).select("invoice_id", "album_id")
+    pairs = basket_pair_counts(baskets, "invoice_id", "album_id", "a", "b", "together")
+    # Each pair suggests either album for the other.
+    suggestion = lambda a, b: F.struct(F.col(a).alias("album_id"), F.col(b).alias("suggested_album_id"), "together")
+    both = pairs.select(F.inline(F.array(suggestion("a", "b"), suggestion("b", "a"))))
+    best = Window.partitionBy("album_id").orderBy(F.col("together").desc(), "suggested_album_id")
+    ranked = both.withColumn("suggestion_rank", F.row_number().over(best)).where(F.col("suggestion_rank") <= n)
+    titles = store["album"].select("album_id", F.col("title").alias("album_title"))
+    suggested = titles.toDF("suggested_album_id", "suggested_title")
+    return ranked.join(titles, "album_id").join(suggested, "suggested_album_id").select(
+        "album_id", "album_title", "suggestion_rank", "suggested_album_id", "suggested_title", "together"
+    )
+
+
+def run_also_bought_albums(spark: SparkSession, location: str) -> DataFrame:
+    return also_bought_albums(load_store(spark, location))
+
+
 def genre_baskets(store: Store) -> DataFrame:
     """Distinct (invoice_id, genre_id, genre_name) reached from each invoice's lines."""
     lines = store["invoice_line"].select("invoice_id", "track_id").distinct()
@@ -201,3 +225,13 @@ SELECT p.antecedent, p.consequent, p.together,
        (p.together / hx.c) / (hy.c / (SELECT n FROM n)) AS lift
 FROM p JOIN h hx ON p.antecedent = hx.genre_name JOIN h hy ON p.consequent = hy.genre_name
 """
+
+ALSO_BOUGHT_ALBUMS_SQL = """
+WITH held AS (SELECT DISTINCT invoice_id, album_id, title FROM invoice_line JOIN track USING (track_id) JOIN album USING (album_id)),
+counts AS (
+    SELECT x.album_id, x.title AS album_title, y.album_id AS suggested_album_id, y.title AS suggested_title, count(*) AS together
+    FROM held x JOIN held y ON x.invoice_id = y.invoice_id AND x.album_id <> y.album_id GROUP BY ALL
+)
+SELECT album_id, album_title, CAST(row_number() OVER best AS INTEGER) AS suggestion_rank, suggested_album_id, suggested_title, together
+FROM counts WINDOW best AS (PARTITION BY album_id ORDER BY together DESC, suggested_album_id) QUALIFY row_number() OVER best <= 5
+"""

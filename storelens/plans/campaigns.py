@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from storelens.functions.dates import midnight, period_start
-from storelens.functions.numbers import MONEY_SUM, ratio_half_up
+from storelens.functions.numbers import MONEY_SUM, percent_half_up, ratio_half_up
 from storelens.functions.sqltext import cents, half_up
 from storelens.plans.facts import distinct_invoices
 from storelens.sources.store import Store, load_store
@@ -33,12 +33,11 @@ def campaign_retention(store: Store, start: str = CAMPAIGN_START, end: str = CAM
 
     The end is a midnight timestamp, so a purchase at noon on the end day counts as after.
     """
-    inv = store["invoice"].select("customer_id", "invoice_date")
-    during = inv.filter(F.col("invoice_date").between(midnight(start), midnight(end))).select("customer_id")
-    after = inv.filter(F.col("invoice_date") > midnight(end)).select("customer_id")
-    return during.join(after, "customer_id", "left_semi").agg(
-        F.count_distinct("customer_id").alias("retained_customers")
+    buyers = store["invoice"].groupBy("customer_id").agg(
+        F.bool_or(F.col("invoice_date").between(midnight(start), midnight(end))).alias("during"),
+        F.bool_or(F.col("invoice_date") > midnight(end)).alias("after"),
     )
+    return buyers.where("customer_id IS NOT NULL").agg(F.count_if(F.col("during") & F.col("after")).alias("retained_customers"))
 
 
 def campaign_acquisition(store: Store, start: str = CAMPAIGN_START) -> DataFrame:
@@ -63,6 +62,35 @@ def campaign_acquisition(store: Store, start: str = CAMPAIGN_START) -> DataFrame
     )
 
 
+def discount_impact(store: Store) -> DataFrame:
+    """Customers won with a discounted first order against those won at full price.
+
+    An order is discounted if one of its lines costs less than its track's list price.
+    Per kind: customers, those who came back, all their orders and what they spent.
+    """
+    buyers = distinct_invoices(store).groupBy("customer_id").agg(
+        F.min_by("invoice_id", F.struct("invoice_date", "invoice_id")).alias("invoice_id"),
+        F.count(F.lit(1)).alias("orders"), F.sum("total").alias("revenue"),
+    )
+    list_price = store["track"].select("track_id", F.col("unit_price").alias("list_price"))
+    reduced = store["invoice_line"].select("invoice_id", "track_id", "unit_price").join(list_price, "track_id").where(
+        "unit_price < list_price"
+    ).select("invoice_id", F.lit("Discount").alias("found")).distinct()
+    won = buyers.join(reduced, "invoice_id", "left").groupBy(F.coalesce("found", F.lit("Full price")).alias("acquired_by")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if(F.col("orders") > 1).alias("retained_customers"),
+        F.sum("orders").alias("orders"), F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
+    )
+    return won.select(
+        "acquired_by", "customers", "retained_customers",
+        percent_half_up(F.col("retained_customers"), F.col("customers")).alias("retention_rate"),
+        "orders", "revenue", ratio_half_up(F.col("revenue"), F.col("customers")).alias("avg_revenue"),
+    )
+
+
+def run_discount_impact(spark: SparkSession, location: str) -> DataFrame:
+    return discount_impact(load_store(spark, location))
+
+
 def sales_trend(store: Store, grain: str = "month") -> DataFrame:
     """Header revenue, invoice rows and distinct buyers per calendar month, quarter or year."""
     return store["invoice"].groupBy(period_start("invoice_date", grain).alias("period_start")).agg(
@@ -174,3 +202,21 @@ SELECT a.billing_country, a.year, CAST(a.revenue AS DECIMAL(20,2)) AS revenue, C
        {half_up(cents("(a.revenue - b.revenue) * 100"), cents("b.revenue"), 2)} AS growth_pct
 FROM y a LEFT JOIN y b ON a.billing_country IS NOT DISTINCT FROM b.billing_country AND a.year = b.year + 1
 """
+
+DISCOUNT_IMPACT_SQL = f"""
+WITH inv AS (SELECT DISTINCT invoice_id, customer_id, invoice_date, total FROM invoice),
+placed AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY invoice_date, invoice_id) AS place FROM inv),
+won AS (
+    SELECT customer_id, CASE WHEN EXISTS (
+        FROM invoice_line l JOIN track t USING (track_id) WHERE l.invoice_id = placed.invoice_id AND l.unit_price < t.unit_price
+    ) THEN 'Discount' ELSE 'Full price' END AS acquired_by
+    FROM placed WHERE place = 1
+), per_customer AS (
+    SELECT w.customer_id, acquired_by, count(*) AS n, sum(total) AS spent
+    FROM won w JOIN inv i ON w.customer_id IS NOT DISTINCT FROM i.customer_id GROUP BY ALL
+)
+SELECT acquired_by, count(*) AS customers, count(*) FILTER (WHERE n >= 2) AS retained_customers,
+       {half_up("100 * count(*) FILTER (WHERE n >= 2)", "count(*)", 2)} AS retention_rate, CAST(sum(n) AS BIGINT) AS orders,
+       CAST(sum(spent) AS DECIMAL(20,2)) AS revenue, {half_up(cents("sum(spent)"), "100 * count(*)", 2)} AS avg_revenue
+FROM per_customer GROUP BY acquired_by
+"""

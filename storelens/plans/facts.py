@@ -55,23 +55,30 @@ def track_sales(store: Store, country: str | None = None, abroad_of: str | None
     )
 
 
-def with_catalogue(df: DataFrame, store: Store, album: bool = False, artist: bool = False, genre: bool = False) -> DataFrame:
-    """Inner-join rows keyed by ``track_id`` to track and, optionally, album, artist and genre.
+def catalogue(store: Store, album: bool = False, artist: bool = False, genre: bool = False, how: str = "inner") -> DataFrame:
+    """One row per track with its names, joined before any sales so that those are joined only once.
 
-    Adds ``track_name``, ``album_id``, ``genre_id`` and, as joined, ``album_title``,
-    ``artist_id``, ``artist_name`` and ``genre_name``.  A missing or NULL id drops the row.
+    ``how="left"`` keeps tracks whose album, artist or genre is missing.
     """
-    track = store["track"].select("track_id", F.col("name").alias("track_name"), "album_id", "genre_id")
-    out = df.join(track, "track_id")
+    out = store["track"].select("track_id", F.col("name").alias("track_name"), "album_id", "genre_id")
     if album or artist:
-        out = out.join(store["album"].select("album_id", F.col("title").alias("album_title"), "artist_id"), "album_id")
+        out = out.join(store["album"].select("album_id", F.col("title").alias("album_title"), "artist_id"), "album_id", how)
     if artist:
-        out = out.join(store["artist"].select("artist_id", F.col("name").alias("artist_name")), "artist_id")
+        out = out.join(store["artist"].select("artist_id", F.col("name").alias("artist_name")), "artist_id", how)
     if genre:
-        out = out.join(store["genre"].select("genre_id", F.col("name").alias("genre_name")), "genre_id")
+        out = out.join(store["genre"].select("genre_id", F.col("name").alias("genre_name")), "genre_id", how)
     return out
 
 
+def with_catalogue(df: DataFrame, store: Store, album: bool = False, artist: bool = False, genre: bool = False) -> DataFrame:
+    """Inner-join rows keyed by ``track_id`` to track and, optionally, album, artist and genre.
+
+    Adds ``track_name``, ``album_id``, ``genre_id`` and, as joined, ``album_title``,
+    ``artist_id``, ``artist_name`` and ``genre_name``.  A missing or NULL id drops the row.
+    """
+    return df.join(catalogue(store, album, artist, genre), "track_id")
+
+
 def customer_summary(store: Store) -> DataFrame:
     """One row per ``customer_id`` and ``billing_country`` over invoice rows as stored.
 
@@ -98,9 +105,10 @@ def buyer_activity(store: Store) -> DataFrame:
     )
 
 
-def distinct_invoices(store: Store) -> DataFrame:
-    """Invoice rows with redelivered copies removed (copies are identical)."""
-    return store["invoice"].dropDuplicates(["invoice_id"])
+def distinct_invoices(store: Store, where: Column | None = None) -> DataFrame:
+    """Invoice rows, with redelivered copies removed (copies are identical), that meet ``where``."""
+    rows = store["invoice"] if where is None else store["invoice"].filter(where)
+    return rows.dropDuplicates(["invoice_id"])
 
 
 def distinct_lines(store: Store) -> DataFrame:

@@ -83,6 +83,36 @@ def genre_trend_by_year(store: Store) -> DataFrame:
     )
 
 
+def market_genre_contrast(store: Store, home: str = DEFAULT_COUNTRY) -> DataFrame:
+    """Each genre's share of a market's line revenue beside its share at home.
+
+    A genre sold in only one of the two has a share of 0.00 in the other.  A market
+    without revenue has no shares.
+    """
+    per_track = track_sales(store, by=("billing_country",)).where("billing_country IS NOT NULL")
+    totals = per_track.groupBy("billing_country").agg(F.sum("line_revenue").alias("whole"))
+    genres = with_catalogue(per_track, store, genre=True).groupBy("billing_country", "genre_name").agg(F.sum("line_revenue").alias("rev"))
+    shares = genres.join(totals, "billing_country").select(
+        "billing_country", "genre_name", percent_half_up(F.col("rev"), F.col("whole"), den_scale=2).alias("share")
+    )
+    # At most one entry per genre name.
+    by_genre = F.map_from_entries(F.collect_list(F.struct("genre_name", "share")))
+    at_home = shares.where(F.col("billing_country") == home).agg(by_genre).scalar()
+    home_total = totals.where(F.col("billing_country") == home).agg(F.sum("whole")).scalar()
+    markets = totals.where(F.col("billing_country") != home).join(
+        shares.groupBy("billing_country").agg(by_genre.alias("sold")), "billing_country", "left"
+    ).select("billing_country", "whole", F.coalesce("sold", F.create_map().cast("map<string,decimal(20,2)>")).alias("sold"), at_home.alias("at_home"), home_total.alias("home_whole"))
+    named = markets.withColumn("genre_name", F.explode(F.array_union(F.map_keys("sold"), F.map_keys("at_home"))))
+    share = lambda sold, whole: F.when(F.col(whole) != 0, F.coalesce(F.try_element_at(sold, "genre_name"), F.lit(0))).cast("decimal(20,2)")
+    return named.select(
+        "billing_country", "genre_name", share("sold", "whole").alias("market_share"), share("at_home", "home_whole").alias("home_share")
+    ).withColumn("difference", (F.col("market_share") - F.col("home_share")).cast("decimal(21,2)"))
+
+
+def run_market_genre_contrast(spark: SparkSession, location: str) -> DataFrame:
+    return market_genre_contrast(load_store(spark, location))
+
+
 def run_genre_trend_by_year(spark: SparkSession, location: str) -> DataFrame:
     return genre_trend_by_year(load_store(spark, location))
 
@@ -304,3 +334,24 @@ SELECT g.name AS genre_name, year, sum(sold.amount)::DECIMAL(21,2) AS revenue,
 FROM sold JOIN whole USING (year) JOIN track t USING (track_id) JOIN genre g ON g.genre_id = t.genre_id
 GROUP BY g.name, year
 """
+
+MARKET_GENRE_CONTRAST_SQL = f"""
+WITH sold AS (
+    SELECT billing_country, g.name AS genre_name, l.unit_price * l.quantity AS amount
+    FROM invoice i JOIN invoice_line l USING (invoice_id) LEFT JOIN track t USING (track_id) LEFT JOIN genre g USING (genre_id)
+    WHERE billing_country IS NOT NULL
+), market AS (SELECT billing_country, sum(amount) AS whole FROM sold GROUP BY 1),
+part AS (SELECT billing_country, genre_name, sum(amount) AS amount FROM sold WHERE genre_name IS NOT NULL GROUP BY 1, 2),
+names AS (
+    SELECT m.billing_country, p.genre_name FROM market m JOIN part p ON p.billing_country IN (m.billing_country, 'USA')
+    WHERE m.billing_country <> 'USA' GROUP BY ALL
+), compared AS (
+    SELECT n.billing_country, n.genre_name,
+           {half_up("100 * " + cents("coalesce(a.amount, 0)"), cents("m.whole"), 2)} AS market_share,
+           {half_up("100 * " + cents("coalesce(b.amount, 0)"), cents("(SELECT whole FROM market WHERE billing_country = 'USA')"), 2)} AS home_share
+    FROM names n JOIN market m USING (billing_country)
+    LEFT JOIN part a ON a.billing_country = n.billing_country AND a.genre_name = n.genre_name
+    LEFT JOIN part b ON b.billing_country = 'USA' AND b.genre_name = n.genre_name
+)
+SELECT *, CAST(market_share - home_share AS DECIMAL(21,2)) AS difference FROM compared
+"""

@@ -7,12 +7,15 @@ resumes where it left off without losing or double counting rows:
 * ``dedupe_invoices`` appends each invoice id once to a Parquet table (file sink,
   exactly once through its commit log; seen ids live in the state store).
 * ``customer_activity`` and ``revenue_by_country_day`` keep running aggregates in
-  Spark's state store and append each micro-batch's updated rows to a change table
-  (one folder per batch id, overwritten if the batch is replayed).  The current
-  table is the latest change per key; no watermark drops late rows.
+  Spark's state store and merge each micro-batch's updated rows into the target table;
+  no watermark drops late rows.
 * ``reactivations`` must revise earlier answers when a late invoice arrives, so each
-  micro-batch records its new invoices and recomputes the affected customers'
-  gaps from their full, de-duplicated history.
+  micro-batch records its new invoices, recomputes the affected customers' gaps from
+  their full, de-duplicated history and replaces their rows in the target table.
+
+A merged table has two copies that take turns: a micro-batch reads the copy of the one
+before and overwrites the other, so a replayed batch gives the same table again and the
+table takes no more room as batches go by.
 
 ``run_until_idle`` processes everything that has landed and stops (``availableNow``);
 pass a processing-time trigger to keep a job running.
@@ -20,6 +23,9 @@ pass a processing-time trigger to keep a job running.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from storelens.functions.numbers import MONEY_SUM
 from storelens.operators.sequence import previous_event
+from storelens.session import fresh_location
 from storelens.sources.schema import SCHEMAS
 
 
@@ -65,10 +72,20 @@ def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
 
 
-def _latest(changes: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """The most recent change per key in a change table partitioned by ``batch_id``."""
-    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+def _merge(changes: DataFrame, target: str, keys: list[str], batch_id: int, replaced: DataFrame | None = None) -> None:
+    """Upsert a micro-batch's rows by ``keys``; rows whose keys are in ``replaced`` (default: the changes) go."""
+    before = _read_if_exists(changes.sparkSession, f"{target}/copy={(batch_id + 1) % 2}") if batch_id else None
+    if before is not None:
+        gone = (changes if replaced is None else replaced).select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
+        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
+        changes = before.drop("batch_id").join(gone, same, "left_anti").unionByName(changes)
+    changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{target}/copy={batch_id % 2}")
+
+
+def _current(spark: SparkSession, target: str) -> DataFrame:
+    """The rows of a merged table after its latest micro-batch."""
+    copies = spark.read.parquet(target)
+    return copies.where(F.col("batch_id") == copies.select(F.max("batch_id")).scalar()).drop("batch_id", "copy")
 
 
 # --- exactly-once clean invoice table ---------------------------------------------------
@@ -86,9 +103,6 @@ def read_clean_invoices(spark: SparkSession, target: str) -> DataFrame:
 
 # --- per-customer activity ---------------------------------------------------------------
 
-ACTIVITY_VALUES = ["orders", "spend", "first_purchase", "last_purchase"]
-
-
 def customer_activity(stream: DataFrame, target: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Keep orders, spend and first/last purchase per customer current; copies count once."""
     activity = stream.dropDuplicates(["invoice_id"]).groupBy("customer_id").agg(
@@ -98,14 +112,14 @@ def customer_activity(stream: DataFrame, target: str, checkpoint: str, trigger:
         F.max("invoice_date").alias("last_purchase"),
     )
     writer = activity.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _write_batch(df, f"{target}/changes", batch_id)
+        lambda df, batch_id: _merge(df, f"{target}/table", ["customer_id"], batch_id)
     )
     return _start(writer, checkpoint, trigger)
 
 
 def read_customer_activity(spark: SparkSession, target: str) -> DataFrame:
     """The current activity table: one row per customer."""
-    return _latest(spark.read.parquet(f"{target}/changes"), ["customer_id"], ACTIVITY_VALUES)
+    return _current(spark, f"{target}/table")
 
 
 # --- revenue per billing country and day -------------------------------------------------
@@ -123,16 +137,14 @@ def revenue_by_country_day(stream: DataFrame, target: str, checkpoint: str, trig
         .agg(F.sum("total").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("orders"))
     )
     writer = per_customer.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _write_batch(df, f"{target}/changes", batch_id)
+        lambda df, batch_id: _merge(df, f"{target}/table", ["billing_country", "day", "customer_id"], batch_id)
     )
     return _start(writer, checkpoint, trigger)
 
 
 def read_revenue_by_country_day(spark: SparkSession, target: str) -> DataFrame:
     """The current table: one row per billing country and day."""
-    latest = _latest(spark.read.parquet(f"{target}/changes"), ["billing_country", "day", "customer_id"],
-                     ["revenue", "orders"])
-    return latest.groupBy("billing_country", "day").agg(
+    return _current(spark, f"{target}/table").groupBy("billing_country", "day").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
         F.sum("orders").cast("bigint").alias("orders"),
         F.count(F.lit(1)).alias("customers"),
@@ -152,8 +164,7 @@ def reactivation_rows(history: DataFrame, gap_days: int) -> DataFrame:
 
 
 def _reactivation_batch(batch: DataFrame, batch_id: int, target: str, gap_days: int) -> None:
-    spark = batch.sparkSession
-    seen_root, changes_root = f"{target}/seen", f"{target}/changes"
+    spark, seen_root = batch.sparkSession, f"{target}/seen"
     new = batch.select("invoice_id", "customer_id", "invoice_date").dropDuplicates(["invoice_id"])
     seen = _read_if_exists(spark, seen_root)
     if seen is not None:
@@ -161,15 +172,8 @@ def _reactivation_batch(batch: DataFrame, batch_id: int, target: str, gap_days:
     _write_batch(new, seen_root, batch_id)
     history = spark.read.parquet(seen_root).filter(F.col("batch_id") <= batch_id).drop("batch_id")
     affected = spark.read.parquet(f"{seen_root}/batch_id={batch_id}").select("customer_id").distinct()
-    history = history.join(affected, "customer_id", "left_semi")
-    rows = reactivation_rows(history, gap_days)
-    # One marker row per recomputed customer, so a customer whose rows all vanished is still replaced.
-    markers = affected.select(
-        "customer_id", F.lit(None).cast("bigint").alias("invoice_id"),
-        F.lit(None).cast("timestamp_ntz").alias("invoice_date"),
-        F.lit(None).cast("timestamp_ntz").alias("previous_date"), F.lit(None).cast("int").alias("gap_days"),
-    )
-    _write_batch(rows.unionByName(markers), changes_root, batch_id)
+    rows = reactivation_rows(history.join(affected, "customer_id", "left_semi"), gap_days)
+    _merge(rows, f"{target}/table", ["customer_id"], batch_id, replaced=affected)
 
 
 def reactivations(stream: DataFrame, target: str, checkpoint: str, gap_days: int = 90,
@@ -183,35 +187,43 @@ def reactivations(stream: DataFrame, target: str, checkpoint: str, gap_days: int
 
 def read_reactivations(spark: SparkSession, target: str) -> DataFrame:
     """The current reactivation table: each customer's rows from their latest recomputation."""
-    changes = spark.read.parquet(f"{target}/changes")
-    latest = changes.groupBy("customer_id").agg(F.max("batch_id").alias("batch_id"))
-    return changes.join(latest, ["customer_id", "batch_id"]).filter(F.col("invoice_id").isNotNull()).select(
-        "customer_id", "invoice_id", "invoice_date", "previous_date", "gap_days"
-    )
+    return _current(spark, f"{target}/table")
+
+
+# --- whole runs over a store's invoices ---------------------------------------------------
 
 
-# --- whole runs over a landing folder ----------------------------------------------------
+def _store_stream(spark: SparkSession, location: str) -> DataFrame:
+    # A pattern may match one file or a folder of files; a plain path must be a folder.
+    return invoice_stream(spark, f"{location.rstrip('/')}/invoice.parque[t]")
 
 
-def run_dedupe_invoices(spark: SparkSession, landing: str, target: str, files_per_trigger: int | None = 1) -> DataFrame:
-    run_until_idle(dedupe_invoices(invoice_stream(spark, landing, files_per_trigger), f"{target}/table", f"{target}/checkpoint"))
-    return read_clean_invoices(spark, f"{target}/table")
+def run_dedupe_invoices(spark: SparkSession, location: str) -> DataFrame:
+    """Stream a store's invoice files into a new clean invoice table."""
+    out = fresh_location(spark, "stream_dedupe_invoices")
+    run_until_idle(dedupe_invoices(_store_stream(spark, location), f"{out}/table", f"{out}/checkpoint"))
+    return read_clean_invoices(spark, f"{out}/table")
 
 
-def run_customer_activity(spark: SparkSession, landing: str, target: str, files_per_trigger: int | None = 1) -> DataFrame:
-    run_until_idle(customer_activity(invoice_stream(spark, landing, files_per_trigger), target, f"{target}/checkpoint"))
-    return read_customer_activity(spark, target)
+def run_customer_activity(spark: SparkSession, location: str) -> DataFrame:
+    """Stream a store's invoice files into a new activity table."""
+    out = fresh_location(spark, "stream_customer_activity")
+    run_until_idle(customer_activity(_store_stream(spark, location), out, f"{out}/checkpoint"))
+    return read_customer_activity(spark, out)
 
 
-def run_revenue_by_country_day(spark: SparkSession, landing: str, target: str, files_per_trigger: int | None = 1) -> DataFrame:
-    run_until_idle(revenue_by_country_day(invoice_stream(spark, landing, files_per_trigger), target, f"{target}/checkpoint"))
-    return read_revenue_by_country_day(spark, target)
+def run_revenue_by_country_day(spark: SparkSession, location: str) -> DataFrame:
+    """Stream a store's invoice files into a new table of revenue per country and day."""
+    out = fresh_location(spark, "stream_revenue_by_country_day")
+    run_until_idle(revenue_by_country_day(_store_stream(spark, location), out, f"{out}/checkpoint"))
+    return read_revenue_by_country_day(spark, out)
 
 
-def run_reactivations(spark: SparkSession, landing: str, target: str, gap_days: int = 90,
-                      files_per_trigger: int | None = 1) -> DataFrame:
-    run_until_idle(reactivations(invoice_stream(spark, landing, files_per_trigger), target, f"{target}/checkpoint", gap_days))
-    return read_reactivations(spark, target)
+def run_reactivations(spark: SparkSession, location: str) -> DataFrame:
+    """Stream a store's invoice files into a new table of returning customers."""
+    out = fresh_location(spark, "stream_reactivations")
+    run_until_idle(reactivations(_store_stream(spark, location), out, f"{out}/checkpoint"))
+    return read_reactivations(spark, out)
 
 
 CLEAN_INVOICES_SQL = "SELECT DISTINCT * FROM invoice"

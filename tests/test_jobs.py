@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from storelens.plans import jobs
+from storelens.plans import jobs, review
 from storelens.sources.sinks import export_report
 from storelens.sources.store import load_store
 from tests.golden_store import golden_store
@@ -65,11 +65,23 @@ def test_upsert_picks_up_late_invoices_and_changed_lines(spark):
 
 def test_store_review_exports_every_report_with_its_rows(spark):
     store = golden_store(spark)
-    rows = {r.report: r.rows for r in jobs.store_report_export(store, _fresh() + "/review").collect()}
-    assert rows.keys() == jobs.store_review(store).keys() and len(rows) >= 36
+    rows = {r.report: r.rows for r in review.store_report_export(store, _fresh() + "/review").collect()}
+    assert rows.keys() == review.REPORTS.keys() and len(rows) == 30
     assert rows["inactive_customers"] == 3 and rows["latest_sale_date"] == 1
 
 
+def test_workbook_rows_are_in_report_order_and_match_the_files(spark):
+    target = _fresh() + "/workbook"
+    rows = review.review_workbook(golden_store(spark), target).orderBy("report", "position").collect()
+    book = {name: [r.cells for r in rows if r.report == name] for name in review.REPORTS}
+    assert book["latest_sale_date"] == [["2020-12-30 00:00:00.000000"]]
+    assert book["customers_by_country"] == [["USA", "3"], ["France", "2"], ["Chile", "1"]]
+    assert [r.position for r in rows if r.report == "customer_lifetime_value"] == [1, 2, 3, 4, 5]
+    assert [cells[0] for cells in book["customer_lifetime_value"]] == ["1", "2", "3", "4", "5"]
+    written = spark.read.option("header", True).csv(f"{target}/customers_by_country").collect()
+    assert [list(r) for r in written] == book["customers_by_country"]
+
+
 def test_build_tables_replace_on_rerun(spark, small_dir):
     store = load_store(spark, small_dir)
     target = _fresh() + "/summary"

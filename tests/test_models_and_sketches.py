@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -62,6 +63,45 @@ def test_recommendations_skip_owned_albums(mid):
     assert recs.join(owned, ["customer_id", "album_id"]).count() == 0
 
 
+def test_recommendations_are_the_best_albums_of_all(spark, small_dir):
+    store = load_store(spark, small_dir)
+    got = {(r.customer_id, r.rec_rank): r.album_id for r in models.album_recommendations(store, k=3).collect()}
+    track = {r.track_id: r for r in store["track"].collect()}
+    buyer = {r.invoice_id: r.customer_id for r in store["invoice"].collect()}
+    sold, taste, owned = Counter(), defaultdict(Counter), defaultdict(set)
+    for line in store["invoice_line"].distinct().collect():
+        t = track.get(line.track_id)
+        if t is None or t.album_id is None:
+            continue
+        owned[buyer[line.invoice_id]].add(t.album_id)
+        if t.genre_id is not None:
+            sold[t.album_id, t.genre_id] += line.unit_price * line.quantity
+            taste[buyer[line.invoice_id]][t.genre_id] += line.quantity
+    genre = {a: max((v, -g) for (b, g), v in sold.items() if b == a)[1] * -1 for a, _ in sold}
+    revenue, of_genre = Counter(), Counter()
+    for (album, _), value in sold.items():
+        revenue[album] += value
+        of_genre[genre[album]] += value
+    for customer in {c for c, _ in got}:
+        liked, units = taste[customer], sum(taste[customer].values())
+        scores = {a: liked[g] / units * (float(revenue[a]) / float(of_genre[g])) for a, g in genre.items()
+                  if liked[g] and a not in owned[customer]}
+        best = sorted(scores, key=lambda a: (-scores[a], a))[:3]
+        assert [got.get((customer, i + 1)) for i in range(len(best))] == best
+
+
+def test_predicted_spend_beats_the_mean_on_the_following_months(mid):
+    # The model sees nothing after June; the spend from July to December judges it.
+    predicted = models.cltv_prediction(mid, as_of="2020-06-30")
+    later = mid["invoice"].distinct().where("invoice_date >= '2020-07-01'").groupBy("customer_id").agg(F.sum("total").cast("double").alias("spent"))
+    rows = predicted.join(later, "customer_id", "left").fillna({"spent": 0.0}).collect()
+    mean = sum(r.spent for r in rows) / len(rows)
+    error = sum((float(r.predicted_spend_next_period) - r.spent) ** 2 for r in rows)
+    assert error < 0.9 * sum((mean - r.spent) ** 2 for r in rows)
+    values = [r.predicted_clv for r in rows]
+    assert all(r.clv_rank == 1 + sum(v > r.predicted_clv for v in values) for r in rows[:50])
+
+
 def test_segments_cover_every_buyer(mid):
     seg = models.customer_segments(mid)
     assert seg.count() == mid["invoice"].select("customer_id").distinct().count()
