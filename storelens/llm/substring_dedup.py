@@ -12,6 +12,8 @@ Every window of 50 consecutive words that also occurs in a document with a small
 
 Windows meet by hash.  They travel as packed arrays, a few bytes each, and the hash space
 is cut into parts that hold about the same number of windows however large the corpus is.
+Half of a 64-bit hash is enough to propose anchors; the windows around them are compared by
+the whole of it, so that unlike passages aren't taken for repeats.
 Within a part only the smallest and largest document of a hash matter, so a passage shared
 by very many documents never forms pairs.
 
@@ -75,8 +77,12 @@ def _numbers(planes: bytes) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def _pack(documents: list[tuple[int, int, np.ndarray, np.ndarray]], parts: int) -> Iterator[tuple]:
-    """Rows of ``PACKED`` from (doc_id, text_hash, places, hashes) of some documents."""
+def _pack(documents: list[tuple[int, int, np.ndarray, np.ndarray]], parts: int, whole: bool) -> Iterator[tuple]:
+    """Rows of ``PACKED`` from (doc_id, text_hash, places, hashes) of some documents.
+
+    ``windows`` holds the lower halves of the hashes, the steps from place to place and,
+    if ``whole``, the upper halves.
+    """
     owner = np.repeat(np.arange(len(documents)), [len(d[2]) for d in documents])
     at, hashes = (np.concatenate([d[i] for d in documents]) for i in (2, 3))
     part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
@@ -88,15 +94,16 @@ def _pack(documents: list[tuple[int, int, np.ndarray, np.ndarray]], parts: int)
         if len(rows):
             own, sizes = np.unique(owner[rows], return_counts=True)
             steps = np.diff(at[rows], prepend=0)  # places grow within a document
-            yield number, ids[own].tobytes(), _planes(sizes), _planes(hashes[rows] & np.uint64(0xFFFFFFFF)) + _planes(steps)
+            halves = [_planes(half) for half in (hashes[rows] & np.uint64(0xFFFFFFFF), hashes[rows] >> np.uint64(32))]
+            yield number, ids[own].tobytes(), _planes(sizes), halves[0] + _planes(steps) + (halves[1] if whole else b"")
 
 
-def _packed(batches: Iterable[pa.RecordBatch], windows: Callable, parts: int) -> Iterator[pa.RecordBatch]:
+def _packed(batches: Iterable[pa.RecordBatch], windows: Callable, parts: int, whole: bool) -> Iterator[pa.RecordBatch]:
     """Pack what ``windows`` (places and hashes) finds in the documents' texts."""
     types = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
 
     def batch_of(documents: list) -> pa.RecordBatch:
-        columns = zip(*_pack(documents, parts))
+        columns = zip(*_pack(documents, parts, whole))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["part", "documents", "sizes", "windows"])
 
     waiting, held = [], 0
@@ -134,12 +141,17 @@ def _meet(rows: DataFrame, anchors: bool) -> DataFrame:
     def places(packed: list) -> Iterator[pa.RecordBatch]:
         ids = np.concatenate([np.frombuffer(p[0], np.int64).reshape(-1, 2) for p in packed])
         sizes = np.concatenate([_numbers(p[1]) for p in packed]).astype(np.int64)
-        hashes = np.concatenate([_numbers(p[2][: len(p[2]) // 2]) for p in packed])
+        fields = 2 if anchors else 3
+        field = lambda p, i: _numbers(p[2][len(p[2]) // fields * i : len(p[2]) // fields * (i + 1)])
+        hashes = np.concatenate([field(p, 0) for p in packed])
+        if not anchors:
+            hashes = hashes | np.concatenate([field(p, 2) for p in packed]).astype(np.uint64) << np.uint64(32)
         # Steps add up to places again, modulo 2**32, from the start of each packed row.
-        at = np.concatenate([np.cumsum(_numbers(p[2][len(p[2]) // 2 :]), dtype=np.uint32) for p in packed])
+        at = np.concatenate([np.cumsum(field(p, 1), dtype=np.uint32) for p in packed])
         owner = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         order = np.argsort(hashes, kind="stable")
-        starts = np.flatnonzero(np.diff(hashes[order], prepend=-1 if not len(order) else int(hashes[order[0]]) + 1))
+        grouped = hashes[order]
+        starts = np.flatnonzero(np.concatenate([[True], grouped[1:] != grouped[:-1]]))
         lengths = np.diff(np.append(starts, len(order)))
         order = order[np.repeat(lengths > 1, lengths)]
         lengths = lengths[lengths > 1]
@@ -197,9 +209,9 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
         return at, hashes[at]
 
     texts = known.select(F.col("doc_id").cast("bigint"), F.xxhash64("text").alias("text_hash"), "text")
-    anchors = _gathered(_meet(texts.mapInArrow(lambda b: _packed(b, probes, parts), PACKED), anchors=True))
+    anchors = _gathered(_meet(texts.mapInArrow(lambda b: _packed(b, probes, parts, whole=False), PACKED), anchors=True))
     found = _squeezed(known).join(stored(anchors, "anchors"), ["doc_id", "text_hash"])
-    windows = found.select("doc_id", "text_hash", "packed_text", "places").mapInArrow(lambda b: _packed(b, extended, parts), PACKED)
+    windows = found.select("doc_id", "text_hash", "packed_text", "places").mapInArrow(lambda b: _packed(b, extended, parts, whole=True), PACKED)
     return _gathered(_meet(windows, anchors=False))
 
 
