@@ -139,9 +139,12 @@ def customer_risk(store: Store, as_of: DateLike = None, months: int = 12, min_re
     )
 
 
-def customer_risk_with_dormant(store: Store, as_of: DateLike = None, months: int = 12) -> DataFrame:
-    """``customer_risk`` over every buyer, customers without a recent order included."""
-    return customer_risk(store, as_of, months, include_dormant=True)
+def customer_risk_with_dormant(store: Store, as_of: DateLike = None, months: int = 12, **thresholds: float) -> DataFrame:
+    """``customer_risk`` over every buyer, customers without a recent order included.
+
+    Takes the thresholds ``min_recent``, ``min_orders`` and ``min_spend`` of ``customer_risk``.
+    """
+    return customer_risk(store, as_of, months, include_dormant=True, **thresholds)
 
 
 def customer_lifetime_value(store: Store, as_of: DateLike = None, months: int = 6) -> DataFrame:
@@ -178,9 +181,9 @@ def cltv_segment_summary(store: Store, as_of: DateLike = None, months: int = 6)
     )
 
 
-def risk_segment_summary(store: Store, as_of: DateLike = None) -> DataFrame:
-    """High- against low-risk rows of ``customer_risk``: customers, spend and orders."""
-    risk = customer_risk(store, as_of)
+def risk_segment_summary(store: Store, as_of: DateLike = None, **options: float) -> DataFrame:
+    """High- against low-risk rows of ``customer_risk`` (with its ``options``): customers, spend and orders."""
+    risk = customer_risk(store, as_of, **options)
     return risk.groupBy("customer_status").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.sum("total_spent").cast(MONEY_SUM).alias("total_spent"),
