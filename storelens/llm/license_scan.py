@@ -5,9 +5,10 @@ once in both are anchors; the longest run of anchors in the same order is kept,
 gaps between them are aligned in the same way, with equal words next to an anchor joined
 to it.  The share of the template's words that are aligned is its coverage.
 
-A long text is aligned in overlapping windows of twice the template's length, so that
-other text and repeated notices don't hide an anchor.  Only windows that hold enough of
-the template's words are aligned.
+A text is aligned around each occurrence of the template's rarer words, so a notice is
+covered alike wherever it stands.  Only windows that hold enough of the template's words
+are aligned.  A notice may hold as many added words as the template has; for templates of
+more than 66 words, 50 and a quarter of their number.
 
 Defined results for odd input: null and empty texts have no license; repeated rows are
 scanned alike; of equally covered places the first counts; an empty table gives an empty
@@ -16,11 +17,12 @@ result; other columns are ignored.
 
 from __future__ import annotations
 
+import math
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator, Mapping
+from difflib import SequenceMatcher
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,6 +80,10 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
         here, there = Counter(text[a:b]), Counter(template[c:d])
         place = {word: i for i, word in enumerate(template[c:d], c) if there[word] == 1}
         anchors = _longest_run([(i, place[w]) for i, w in enumerate(text[a:b], a) if here[w] == 1 and w in place])
+        if not anchors and not here.keys().isdisjoint(there):
+            # Every shared word is repeated: join the longest equal stretches instead.
+            blocks = SequenceMatcher(None, text[a:b], template[c:d], False).get_matching_blocks()
+            aligned += [(a + i + n, c + j + n) for i, j, size in blocks for n in range(size)]
         if anchors:
             aligned += anchors
             edges = [(a - 1, c - 1), *anchors, (b, d)]
@@ -85,20 +91,57 @@ def align(text: list[bytes], template: list[bytes]) -> list[tuple[int, int]]:
     return sorted(aligned)
 
 
-def find_notice(words: list[bytes], template: list[bytes], min_coverage: float = MIN_COVERAGE) -> tuple[float, int, int] | None:
-    """Coverage, first word and end of the best aligned place, if it covers enough of the template."""
+def _densest(pairs: list[tuple[int, int]], span: int) -> list[tuple[int, int]]:
+    """The most of ``pairs`` whose text lies within ``span`` words."""
+    best, first = (0, 0), 0
+    for last, (i, _) in enumerate(pairs):
+        while i - pairs[first][0] >= span:
+            first += 1
+        best = max(best, (last + 1 - first, -first))
+    return pairs[-best[1] : best[0] - best[1]]
+
+
+def find_notices(words: list[bytes], template: list[bytes], min_coverage: float = MIN_COVERAGE) -> list[tuple[float, int, int]]:
+    """Coverage, first word and end of every place that covers enough of the template."""
     size = len(template)
-    wanted = set(template)
-    held = np.cumsum([0, *(word in wanted for word in words)])
-    starts = np.arange(0, max(len(words), 1), size)
-    full = held[np.minimum(starts + 2 * size, len(words))] - held[starts] >= min_coverage * size
-    best = None
-    for start in starts[full].tolist():
-        pairs = align(words[start : start + 2 * size], template)
-        coverage = len(pairs) / size
-        if coverage >= min_coverage and (best is None or coverage > best[0]):
-            best = (coverage, start + pairs[0][0], start + pairs[-1][0] + 1)
-    return best
+    needed = max(math.ceil(min_coverage * size - 1e-9), 1)
+    spare = min(size, 50 + size // 4)
+    have, wanted = Counter(words), Counter(template)
+    # So few words may be missing that any choice of one more has a word in the notice: the rarest make the fewest windows.
+    seeds = defaultdict(list)
+    for c in sorted(range(size), key=lambda c: have[template[c]])[: size - needed + 1]:
+        seeds[template[c]].append(c)
+    places = [(a, c) for a, word in enumerate(words) if word in seeds for c in seeds[word]]
+    found, settled, explained = {}, set(), set()
+    for a, c in sorted(places, key=lambda place: wanted[words[place[0]]]):
+        start, end = max(a - c - spare, 0), min(a - c + size + spare, len(words))
+        if a in explained or (a, c) in settled or (Counter(words[start:end]) & wanted).total() < needed:
+            continue
+        before = align(words[start:a], template[:c])
+        after = align(words[a:end], template[c:])
+        # Of repeated words, those nearest to the seed belong to the notice.
+        pairs, edge = [], a
+        for i, j in reversed(before):
+            edge = next(k for k in range(edge - 1, -1, -1) if words[k] == template[j])
+            pairs.append((edge, j))
+        pairs, edge = pairs[::-1], a - 1
+        for _, j in after:
+            edge = words.index(template[c + j], edge + 1)
+            pairs.append((edge, c + j))
+        pairs = _densest(pairs, size + spare)
+        first, last = pairs[0][0], pairs[-1][0] + 1
+        close = last - first <= 1.25 * len(pairs)  # with hardly any other words between, their own windows would show the same
+        if close:
+            settled.update(pairs)
+        if len(pairs) >= needed:
+            explained.update(range(first, last) if close else ())
+            found[first, last] = max(len(pairs) / size, found.get((first, last), 0))
+    return [(coverage, *place) for place, coverage in sorted(found.items())]
+
+
+def find_notice(words: list[bytes], template: list[bytes], min_coverage: float = MIN_COVERAGE) -> tuple[float, int, int] | None:
+    """The best covered of ``find_notices``, the first of equals."""
+    return max(find_notices(words, template, min_coverage), key=lambda place: (place[0], place[1] - place[2], -place[1]), default=None)
 
 
 def _apart(places: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:

@@ -228,6 +228,15 @@ def test_notices_are_found_once_in_changed_surroundings(spark, docs):
     assert license_scan.license_notices(docs).count() == docs.count()
 
 
+def test_notice_is_covered_alike_wherever_it_stands():
+    template = license_scan.plain_words(license_scan.NOTICES["Apache-2.0"].encode())
+    notice = license_scan.plain_words(b"Licensed under the terms of the well known Apache License, Version 2.0")
+    for before in range(20):
+        text = [b"licensed", b"under", b"other", b"terms"][: before % 5] + [b"word"] * before + notice + [b"the", b"version"]
+        start = text.index(b"of") - 4
+        assert (1.0, start, start + len(notice)) in license_scan.find_notices(text, template)
+
+
 # A made-up page with all parts that don't belong to the article.
 PAGE = """<body><div class="site-header"><a href=/>Home</a></div><ul class="menu"><li><a>One</a><li><a>Two</a></ul>
 <div id=cookie-notice>We use cookies to give you the best experience.</div><div class="content"><h2>A title</h2>
