@@ -10,6 +10,9 @@ covered alike wherever it stands.  Only windows that hold enough of the template
 are aligned.  A notice may hold as many added words as the template has; for templates of
 more than 66 words, 50 and a quarter of their number.
 
+Every covered place of every license is looked at; where licenses share words, the one
+that explains them best gets the place, and each license is reported at its best one.
+
 Defined results for odd input: null and empty texts have no license; repeated rows are
 scanned alike; of equally covered places the first counts; an empty table gives an empty
 result; other columns are ignored.
@@ -139,18 +142,20 @@ def find_notices(words: list[bytes], template: list[bytes], min_coverage: float
     return [(coverage, *place) for place, coverage in sorted(found.items())]
 
 
-def find_notice(words: list[bytes], template: list[bytes], min_coverage: float = MIN_COVERAGE) -> tuple[float, int, int] | None:
-    """The best covered of ``find_notices``, the first of equals."""
-    return max(find_notices(words, template, min_coverage), key=lambda place: (place[0], place[1] - place[2], -place[1]), default=None)
-
+def _apart(places: list[tuple[str, int, float, int, int]]) -> list[tuple[str, float, int, int]]:
+    """Of notices found in the same words, the one that explains the most of them; then each license's best place.
 
-def _apart(places: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
-    """Of notices found in the same words, the one that explains the most of them."""
+    A place has its license, the template's length, the coverage, and the first word and end.
+    Words between the aligned ones count against it.
+    """
     kept: list[tuple[str, float, int, int]] = []
-    for place in sorted(places, key=lambda p: (p[2] - p[3], -p[1], p[2])):
-        if all(place[3] <= other[2] or place[2] >= other[3] for other in kept):
-            kept.append(place)
-    return sorted(kept, key=lambda p: p[2])
+    for license, size, coverage, first, end in sorted(places, key=lambda p: (p[4] - p[3] - 2 * round(p[1] * p[2]), -p[2], p[3])):
+        if all(end <= other[2] or first >= other[3] for other in kept):
+            kept.append((license, coverage, first, end))
+    best: dict[str, tuple[str, float, int, int]] = {}
+    for place in sorted(kept, key=lambda p: (-p[1], p[2])):
+        best.setdefault(place[0], place)
+    return sorted(best.values(), key=lambda p: p[2])
 
 
 def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
@@ -165,10 +170,11 @@ def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_c
                 words = plain_words(text.as_py() or b"")
                 present = set(words)
                 places = [
-                    (name, find_notice(words, template, min_coverage)) for name, template in templates.items()
-                    if len(present.intersection(template)) >= min_coverage * len(set(template)) - 1
+                    (name, len(template), *place) for name, template in templates.items()
+                    if len(present.intersection(template)) >= len(set(template)) - (1 - min_coverage) * len(template) - 1e-9
+                    for place in find_notices(words, template, min_coverage)
                 ]
-                rows.append([dict(zip(("license", "coverage", "first_word", "end_word"), place)) for place in _apart([(name, *place) for name, place in places if place])])
+                rows.append([dict(zip(("license", "coverage", "first_word", "end_word"), place)) for place in _apart(places)])
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(rows, found_type)], ["doc_id", "notices"])
 
     schema = "doc_id bigint, notices array<struct<license string, coverage double, first_word bigint, end_word bigint>>"

@@ -237,6 +237,12 @@ def test_notice_is_covered_alike_wherever_it_stands():
         assert (1.0, start, start + len(notice)) in license_scan.find_notices(text, template)
 
 
+def test_similar_licenses_are_both_found(spark):
+    text = "Licensed under CC BY-NC 4.0 are the pictures. All the words are different: Licensed under CC BY 4.0"
+    row = license_scan.license_notices(spark.createDataFrame([(1, text), (2, text[:27])], "doc_id int, text string")).orderBy("doc_id").collect()
+    assert [[(n.license, n.first_word) for n in r.notices] for r in row] == [[("CC-BY-NC-4.0", 0), ("CC-BY-4.0", 15)], [("CC-BY-NC-4.0", 0)]]
+
+
 # A made-up page with all parts that don't belong to the article.
 PAGE = """<body><div class="site-header"><a href=/>Home</a></div><ul class="menu"><li><a>One</a><li><a>Two</a></ul>
 <div id=cookie-notice>We use cookies to give you the best experience.</div><div class="content"><h2>A title</h2>
