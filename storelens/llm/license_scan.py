@@ -1,5 +1,6 @@
 """Finding license notices in texts by patience alignment.
 
+A license has several templates: its full text, its usual file header and a short notice.
 Text and template are compared as lower-case words without punctuation.  Words that occur
 once in both are anchors; the longest run of anchors in the same order is kept, and the
 gaps between them are aligned in the same way, with equal words next to an anchor joined
@@ -21,10 +22,12 @@ result; other columns are ignored.
 from __future__ import annotations
 
 import math
+import re
 from bisect import bisect_left
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
+from importlib.resources import files
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -44,6 +47,29 @@ NOTICES = {
     "BSD-3-Clause": "Redistribution and use in source and binary forms, with or without modification, are permitted",
 }
 
+APACHE_HEADER = """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
+with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0 Unless required by applicable
+law or agreed to in writing, software distributed under the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR
+CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing permissions and limitations
+under the License."""
+GNU_HEADER = """This program is free software: you can redistribute it and/or modify it under the terms of the {name} as published by
+the Free Software Foundation, either version {version} of the License, or (at your option) any later version. This program is
+distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or
+FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You should have received a copy of the {name} along with this
+program. If not, see <https://www.gnu.org/licenses/>."""
+CC_HEADER = "This work is licensed under a Creative Commons {name} 4.0 International License"
+
+# Near relatives have their own templates, or they would pass for each other.
+GNU_LICENSES = {
+    "GPL-3.0": ("GNU General Public License", "3"), "GPL-2.0": ("GNU General Public License", "2"),
+    "AGPL-3.0": ("GNU Affero General Public License", "3"), "LGPL-3.0": ("GNU Lesser General Public License", "3"),
+    "LGPL-2.1": ("GNU Lesser General Public License", "2.1"),
+}
+CC_LICENSES = {
+    "BY": "Attribution", "BY-NC": "Attribution-NonCommercial", "BY-SA": "Attribution-ShareAlike", "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike", "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
 _PUNCTUATION = bytes(b if chr(b).isalnum() or b > 127 else 32 for b in range(256))
 
 
@@ -158,9 +184,37 @@ def _apart(places: list[tuple[str, int, float, int, int]]) -> list[tuple[str, fl
     return sorted(best.values(), key=lambda p: p[2])
 
 
-def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_coverage: float = MIN_COVERAGE) -> DataFrame:
-    """Every document with the ``notices`` found: license, coverage, first word and end."""
-    templates = {name: plain_words(text.encode()) for name, text in notices.items()}
+def license_templates() -> list[tuple[str, str]]:
+    """Licenses with their short notices, file headers and full texts."""
+    folder = files("storelens.llm") / "licenses"
+    full = {name: (folder / f"{name}.txt").read_text("utf-8") for name in ("Apache-2.0", "BSD-3-Clause", "CC-BY-4.0", "GPL-2.0", "GPL-3.0", "MIT")}
+    templates = [*NOTICES.items(), *full.items(), ("Apache-2.0", APACHE_HEADER)]
+    for license, (name, version) in GNU_LICENSES.items():
+        templates.append((license, GNU_HEADER.format(name=name, version=version)))
+        if license not in NOTICES:
+            templates.append((license, f"This work is licensed under the {name}, version {version}"))
+    # The full texts of these differ little but in their names.
+    templates.append(("AGPL-3.0", re.sub(r"(?i)GNU(\s+)General", r"GNU\1Affero General", full["GPL-3.0"])))
+    for code, name in CC_LICENSES.items():
+        license = f"CC-{code}-4.0"
+        templates.append((license, CC_HEADER.format(name=name)))
+        if license not in NOTICES:
+            templates.append((license, f"Licensed under CC {code} 4.0"))
+        if license not in full:
+            templates.append((license, re.sub(r"Attribution(?=\s+4\.0)", name, full["CC-BY-4.0"])))
+    return templates
+
+
+def license_notices(docs: DataFrame, templates: Iterable[tuple[str, str]] | None = None, min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Every document with the licenses found: license, coverage, first word and end.
+
+    ``templates`` are pairs of a license and a text that stands for it, ``license_templates()`` if not given.
+    """
+    prepared = []
+    for name, text in license_templates() if templates is None else templates:
+        template = plain_words(text.encode())
+        spare = (1 - min_coverage) * len(template) + 1e-9  # words that may be missing
+        prepared.append((name, template, frozenset(template), len(template) - spare, len(set(template)) - spare))
     found_type = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())]))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,8 +224,8 @@ def license_notices(docs: DataFrame, notices: Mapping[str, str] = NOTICES, min_c
                 words = plain_words(text.as_py() or b"")
                 present = set(words)
                 places = [
-                    (name, len(template), *place) for name, template in templates.items()
-                    if len(present.intersection(template)) >= len(set(template)) - (1 - min_coverage) * len(template) - 1e-9
+                    (name, len(template), *place) for name, template, distinct, least, least_distinct in prepared
+                    if len(words) >= least and len(present & distinct) >= least_distinct
                     for place in find_notices(words, template, min_coverage)
                 ]
                 rows.append([dict(zip(("license", "coverage", "first_word", "end_word"), place)) for place in _apart(places)])

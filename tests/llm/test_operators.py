@@ -243,6 +243,17 @@ def test_similar_licenses_are_both_found(spark):
     assert [[(n.license, n.first_word) for n in r.notices] for r in row] == [[("CC-BY-NC-4.0", 0), ("CC-BY-4.0", 15)], [("CC-BY-NC-4.0", 0)]]
 
 
+def test_full_texts_and_file_headers_are_found(spark):
+    header = lambda name, version: license_scan.GNU_HEADER.format(name=name, version=version).replace("\n", "\n# ")
+    templates = license_scan.license_templates()
+    longest = {name: max((text for other, text in templates if other == name), key=len) for name, _ in templates}
+    texts = [(name, f"Copyright 2020 Someone.\n{text}\n{words(1, 40)}") for name, text in longest.items()]
+    texts += [("GPL-3.0", header("GNU General Public License", 3)), ("GPL-2.0", header("GNU General Public License", 2)), ("Apache-2.0", license_scan.APACHE_HEADER)]
+    texts += [("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"), ("MIT", longest["MIT"].replace("THE SOFTWARE IS", "THIS CODE IS"))]
+    found = license_scan.license_notices(spark.createDataFrame([(i, text) for i, (_, text) in enumerate(texts)], "doc_id int, text string")).collect()
+    assert {r.doc_id: [n.license for n in r.notices] for r in found} == {i: [name] for i, (name, _) in enumerate(texts)}
+
+
 # A made-up page with all parts that don't belong to the article.
 PAGE = """<body><div class="site-header"><a href=/>Home</a></div><ul class="menu"><li><a>One</a><li><a>Two</a></ul>
 <div id=cookie-notice>We use cookies to give you the best experience.</div><div class="content"><h2>A title</h2>
