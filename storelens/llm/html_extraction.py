@@ -9,8 +9,10 @@ paragraph between long ones stays and a link list beside them goes.
 
 The classifier is a logistic model of text length, links and punctuation, which starts from
 documented weights and is fitted on a bounded sample of pages whose markup names its own
-parts (``article`` against ``nav``, ``footer`` and the like).  Where a page's markup names
-a part, that evidence is added to the costs.
+parts (``article`` against ``nav``, ``footer`` and the like).  Where a page's tags name
+a part, that evidence is added to the costs.  Class names and ids are weaker evidence, as they
+also stand on wrappers ("has-sidebar"): they add a cost that long text outweighs, and an
+``article`` or ``main`` inside counts as content again.
 
 Defined results for odd input: null and empty pages give an empty text; unclosed and
 stray tags are tolerated; scripts, styles and comments never count as text; repeated rows
@@ -51,6 +53,8 @@ BOILERPLATE_NAMES = re.compile(
 
 # Costs are in log-odds.  Named parts outweigh all edges of a block together.
 NAMED_COST = 8.0
+# What a class name or id like "sidebar" adds to the cost of content, once however many there are.
+CLASS_COST = 3.0
 ADJACENT_COST, SAME_PARENT_COST = 0.8, 0.8
 # Weights of ``features`` before fitting: constant, log of words, share of linked words, sentence marks.
 PRIOR_WEIGHTS = (-1.0, 0.8, -4.0, 1.0)
@@ -63,7 +67,8 @@ class Block:
     words: list[str]
     linked: int
     parent: int
-    evidence: int  # 1: in a part named as content, -1: as boilerplate, 0: neither
+    evidence: int  # 1: in a part whose tag names it as content, -1: as boilerplate, 0: neither
+    classed: bool  # in a part whose class or id names it as boilerplate
 
 
 class _Blocks(HTMLParser):
@@ -72,15 +77,15 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int]] = []  # tag, number, evidence
+        self.open: list[tuple[str, int, int, bool]] = []  # tag, number, evidence, classed
         self.numbers = self.hidden = self.links = 0
         self.text: list[str] = []
         self.linked: list[str] = []
 
     def _end_block(self) -> None:
         if self.text and (words := "".join(self.text).split()):
-            parent = next((number for tag, number, _ in reversed(self.open) if tag not in INLINE and tag != "p"), 0)
-            self.blocks.append(Block(words, len(" ".join(self.linked).split()), parent, self.open[-1][2] if self.open else 0))
+            parent = next((number for tag, number, *_ in reversed(self.open) if tag not in INLINE and tag != "p"), 0)
+            self.blocks.append(Block(words, len(" ".join(self.linked).split()), parent, *(self.open[-1][2:] if self.open else (0, False))))
         self.text, self.linked = [], []
 
     def _close(self, depth: int) -> None:
@@ -98,14 +103,21 @@ class _Blocks(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        evidence = self.open[-1][2] if self.open else 0
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role"))
-        if tag in CONTENT_TAGS and evidence == 0:
-            evidence = 1
-        elif tag in BOILERPLATE_TAGS and not (tag == "header" and evidence > 0) or BOILERPLATE_NAMES.search(names) and tag not in ("html", "body"):
+        evidence, classed = self.open[-1][2:] if self.open else (0, False)
+        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
+        if evidence > 0:
+            names = names.replace("header", "")  # content has its own header, with the title
+        named = tag not in ("html", "body") and BOILERPLATE_NAMES.search(names) is not None
+        if tag in CONTENT_TAGS and evidence >= 0 and not (named and classed):
+            # Set apart inside content, it may be a comment or a teaser: its text decides.
+            apart = classed and any(outer in CONTENT_TAGS for outer, *_ in self.open)
+            evidence, classed = int(not apart), False
+        elif tag in BOILERPLATE_TAGS and not (tag == "header" and evidence > 0):
             evidence = -1
+        elif named and evidence >= 0:
+            evidence, classed = 0, True
         self.numbers += 1
-        self.open.append((tag, self.numbers, evidence))
+        self.open.append((tag, self.numbers, evidence, classed))
         self.hidden += tag in HIDDEN
         self.links += tag == "a"
 
@@ -224,9 +236,9 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     if not blocks:
         return ""
     gains = features(blocks) @ weights
-    gains = np.clip(gains, -4, 4) + NAMED_COST * np.array([b.evidence for b in blocks])
+    gains = np.clip(gains, -4, 4) + NAMED_COST * np.array([b.evidence for b in blocks]) - CLASS_COST * np.array([b.classed for b in blocks])
     # Labels are expected to change where the markup names a part, so no edge leads there.
-    alike = lambda i, j: (blocks[i].evidence < 0) == (blocks[j].evidence < 0)
+    alike = lambda i, j: (blocks[i].evidence < 0, blocks[i].classed) == (blocks[j].evidence < 0, blocks[j].classed)
     edges = [(i, i + 1, ADJACENT_COST) for i in range(len(blocks) - 1) if alike(i, i + 1)]
     latest: dict[int, int] = {}
     for i, block in enumerate(blocks):

@@ -273,6 +273,17 @@ def test_main_text_leaves_boilerplate_out(spark):
     assert Counter(r.text for r in rows) == {want: 2, "": 1}
 
 
+def test_class_names_of_wrappers_do_not_hide_the_article():
+    weights = html_extraction.fit_weights([])
+    article = '<article><div class="entry-header"><h1>A title</h1></div><p>Short one.</p><div class="ad">Buy now for less.</div></article>'
+    comment = '<div id="comments"><article class="comment-body"><p>I like this very much.</p></article></div>'
+    for wrapper in ('<div class="content-sidebar-wrap"><main>{}</main></div>', '<div class="layout has-sidebar">{}</div>', '<main class="has-sidebar">{}</main>'):
+        assert html_extraction.main_text(wrapper.format(article + comment), weights) == "A title\nShort one."
+    long = " ".join(["word"] * 80) + "."
+    assert html_extraction.main_text(f'<div class="has-sidebar"><p>{long}</p><p>{long}</p></div>', weights) == f"{long}\n{long}"
+    assert html_extraction.main_text(f"<nav><article>{long}</article></nav>", weights) == ""
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = np.random.default_rng(1)
     for _ in range(40):
