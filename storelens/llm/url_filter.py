@@ -4,7 +4,8 @@ Rules name a host and the start of a path; the longest rule that fits decides.
 are judged by empirical Bayes: the share of bad pages seen on a host is shrunk towards
 that of its registered domain, which is shrunk towards that of its suffix, which is shrunk
 towards that of all pages.  How strongly is estimated from how much hosts, domains and
-suffixes really differ.  A host is blocked only if even the lower bound of its posterior
+suffixes really differ.  A suffix is one under which anybody can register a name, like "com",
+"co.uk" or "github.io", by the Public Suffix List in ``public_suffixes.txt``.  A host is blocked only if even the lower bound of its posterior
 share of bad pages is above a limit, so hosts seen rarely keep the benefit of the doubt.
 
 Defined results for odd input: a null URL or one without "://" has an empty host and path,
@@ -16,6 +17,7 @@ allowed; an empty table gives an empty result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from importlib.resources import files
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,6 +49,31 @@ def url_path(url: str = "url") -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _parents() -> Column:
+    """The host and all domains above it."""
+    labels = F.split("host", r"\.")
+    return F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+
+
+def with_domains(hosts: DataFrame) -> DataFrame:
+    """Add each ``host``'s public ``suffix`` and its registered ``domain``, which has one label more."""
+    lines = (files("storelens.llm") / "public_suffixes.txt").read_text("utf-8").splitlines()
+    listed = F.lit("\n".join(line for line in lines if line and not line.startswith("//")))
+    rules = hosts.sparkSession.range(1).select(F.explode(F.split(listed, "\n")).alias("listed")).select(
+        F.regexp_replace("listed", r"^(\*\.|!)", "").alias("parent"),
+        F.size(F.split("listed", r"\.")).alias("labels"), F.startswith("listed", F.lit("!")).alias("exception"),
+    )
+    # An exception's suffix is what stands above it; it outranks longer rules.
+    sizes = (
+        hosts.select("host", F.size(F.split("host", r"\.")).alias("host_labels"), F.explode(_parents()).alias("parent"))
+        .join(rules, "parent").where("labels <= host_labels")
+        .groupBy("host").agg(F.coalesce(F.max(F.when(F.col("exception"), F.col("labels") - 1)), F.max("labels")).alias("suffix_labels"))
+    )
+    parts, size = F.split("host", r"\."), F.coalesce("suffix_labels", F.lit(1))
+    last = lambda count: F.array_join(F.slice(parts, F.greatest(F.size(parts) - count + 1, F.lit(1)), count), ".")
+    return hosts.join(sizes, "host", "left").withColumn("suffix", last(size)).withColumn("domain", last(size + 1)).drop("suffix_labels")
+
+
 def host_rules(hosts: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     """``host`` and its fitting ``rules`` (an array of length, rule, path and verdict)."""
     rows = []
@@ -57,10 +84,8 @@ def host_rules(hosts: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
             F.lit(slash + path).alias("start"), F.lit(verdict).alias("verdict"),
         ))
     table = hosts.sparkSession.range(1).select(F.inline(F.array(*rows)))
-    labels = F.split("host", r"\.")
-    parents = F.transform(F.sequence(F.lit(1), F.size(labels)), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
     return (
-        hosts.select("host", F.explode(parents).alias("rule_host")).join(table, "rule_host")
+        hosts.select("host", F.explode(_parents()).alias("rule_host")).join(table, "rule_host")
         .groupBy("host").agg(F.collect_list(F.struct("length", "rule", "start", "verdict")).alias("rules"))
     )
 
@@ -90,11 +115,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
 
     ``outcomes`` has a row for each page: its ``host`` and ``bad`` (boolean, or null if unknown).
     """
-    parts = F.split("host", r"\.")
     hosts = stored(
-        outcomes.groupBy("host").agg(F.count("bad").alias("seen"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))
-        .withColumn("domain", F.array_join(F.slice(parts, F.greatest(F.size(parts) - 1, F.lit(1)), 2), "."))
-        .withColumn("suffix", F.element_at(parts, -1)),
+        with_domains(outcomes.groupBy("host").agg(F.count("bad").alias("seen"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad"))),
         "host-outcomes",
     )
     total = hosts.agg(F.sum("seen"), F.sum("bad")).first()

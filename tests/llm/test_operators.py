@@ -307,6 +307,19 @@ def test_longest_rule_wins_and_bad_hosts_are_blocked(spark):
     assert url_filter.judged_urls(pages.limit(0), outcomes.limit(0)).count() == 0
 
 
+def test_sites_under_long_suffixes_have_their_own_reputation(spark):
+    domains = {
+        "x.bad.co.uk": "bad.co.uk", "co.uk": "co.uk", "a.b.me.github.io": "me.github.io", "www.example.com": "example.com", "com": "com", "": "",
+        "a.b.c.ck": "b.c.ck", "c.ck": "c.ck", "a.www.ck": "www.ck", "localhost": "localhost",
+    }
+    hosts = spark.createDataFrame([(host,) for host in domains], "host string")
+    assert {r.host: r.domain for r in url_filter.with_domains(hosts).collect()} == domains
+    seen = [(f"h{i}.bad.co.uk", True) for i in range(20)] * 20 + [(f"h{i}.good{i}.co.uk", False) for i in range(40)] * 20
+    outcomes = spark.createDataFrame([*seen, ("x.bad.co.uk", None), ("x.new.co.uk", None)], "host string, bad boolean")
+    pages = spark.createDataFrame([(1, "http://x.bad.co.uk/"), (2, "http://x.new.co.uk/")], "page_id int, url string")
+    assert {r.page_id: r.verdict for r in url_filter.judged_urls(pages, outcomes).collect()} == {1: "block", 2: "allow"}
+
+
 def test_pipeline_runs_on_odd_and_empty_corpora(spark, location, docs, empty):
     assert corpus_pipeline.run(spark, location).count() > 0
     for _, stage in corpus_pipeline.STAGES[:-1]:
