@@ -42,3 +42,14 @@ def period_start(ts: Column | str, grain: str = "month") -> Column:
         raise ValueError("grain must be 'month', 'quarter' or 'year'")
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.trunc(F.to_date(c), grain)
+
+
+def silent_from(day: Column | str, months: int) -> Column:
+    """The first date whose date ``months`` calendar months earlier is after ``day``.
+
+    Somebody who last bought on ``day`` counts as churned from then on.
+    """
+    after = F.date_add(day, 1)
+    ahead = F.add_months(after, months)
+    # A month too short for the day passes it on to the next first.
+    return F.when(F.add_months(ahead, -months) < after, F.date_add(ahead, 1)).otherwise(ahead)

@@ -27,3 +27,16 @@ def previous_event(df: DataFrame, key: str, ts: str, tie: str, bucket: str = "mo
     ).select(key, "_bucket", "_carry")
     out = sliced.join(carry, [key, "_bucket"]).withColumn("_p", F.coalesce("_prev", "_carry"))
     return out.select(*df.columns, F.col("_p.t").alias("prev_ts"), F.col("_p.i").alias("prev_tie"))
+
+
+def numbered_events(df: DataFrame, key: str, ts: str, tie: str, bucket: str = "month") -> DataFrame:
+    """``df`` with ``position``: each event's place, from 1, among those of the same ``key``.
+
+    Ordered and sliced as in ``previous_event``; ``slice`` is the event's time slice.
+    """
+    sliced = df.withColumn("slice", F.trunc(F.to_date(ts), bucket))
+    earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sliced.groupBy(key, "slice").count().select(key, "slice", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_start"))
+    within = Window.partitionBy(key, "slice").orderBy(F.col(ts), F.col(tie))
+    numbered = sliced.withColumn("_row", F.row_number().over(within)).join(starts, [key, "slice"])
+    return numbered.select(*sliced.columns, (F.col("_start") + F.col("_row")).alias("position"))

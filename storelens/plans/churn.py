@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from storelens.functions.dates import DateLike, anchor_date
+from storelens.functions.dates import DateLike, anchor_date, silent_from
 from storelens.functions.numbers import MONEY_SUM, percent_half_up, ratio_half_up
 from storelens.functions.sqltext import half_up
 from storelens.plans.customers import customer_360
@@ -27,11 +27,9 @@ def customer_status_history(store: Store, as_of: DateLike = None, months: int =
     end = anchor_date(store["invoice"], as_of)
     days = store["invoice"].select("customer_id", F.to_date("invoice_date").alias("day")).where(F.col("day") <= end).distinct()
     order = Window.partitionBy("customer_id").orderBy("day")
-    # The first day that reaches back past the purchase day; a month too short for it passes it on the next first.
-    after = F.date_add("day", 1)
-    ahead = F.add_months(after, months)
-    lapse = F.when(F.add_months(ahead, -months) < after, F.date_add(ahead, 1)).otherwise(ahead)
-    visits = days.select("customer_id", "day", F.lag("day").over(order).alias("previous"), F.lead("day").over(order).alias("next"), lapse.alias("lapse"))
+    visits = days.select(
+        "customer_id", "day", F.lag("day").over(order).alias("previous"), F.lead("day").over(order).alias("next"), silent_from("day", months).alias("lapse")
+    )
     lapsed = F.col("lapse") < F.coalesce("next", F.date_add(end, 1))
     change = lambda when, day, status: F.when(when, F.struct(F.col(day).alias("valid_from"), F.lit(status).alias("status")))
     changes = visits.select("customer_id", F.explode(F.array_compact(F.array(
@@ -45,6 +43,32 @@ def customer_status_history(store: Store, as_of: DateLike = None, months: int =
     )
 
 
+def churn_survival(store: Store, as_of: DateLike = None, months: int = 6) -> DataFrame:
+    """Kaplan-Meier curves: the share of each country's customers still with the store a number of days after their first order.
+
+    A customer leaves on the first day whose date ``months`` earlier is after their latest
+    purchase until then; whether they return later does not matter.  Those who never left
+    count as at risk up to ``as_of`` only.  Days on which nobody leaves have no row.
+    """
+    end = anchor_date(store["invoice"], as_of)
+    days = store["invoice"].select("customer_id", F.to_date("invoice_date").alias("day")).where(F.col("day") <= end).distinct()
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    visits = days.select("customer_id", "day", following.alias("next"), silent_from("day", months).alias("lapse"))
+    lapsed = F.col("lapse") < F.coalesce("next", F.date_add(end, 1))
+    stays = visits.groupBy("customer_id").agg(F.min("day").alias("first"), F.min(F.when(lapsed, F.col("lapse"))).alias("left"))
+    homes = store["store_customer"].select("customer_id", "country").dropDuplicates(["customer_id"])
+    durations = stays.join(homes, "customer_id", "left").groupBy(
+        "country", F.datediff(F.coalesce("left", end), "first").alias("day")
+    ).agg(F.count(F.lit(1)).alias("customers"), F.count("left").alias("churned"))
+    # One row for each country and day number, so the calendar bounds what a task orders.
+    country = Window.partitionBy("country").orderBy("day")
+    longer = country.rowsBetween(0, Window.unboundedFollowing)
+    at_risk = durations.withColumn("at_risk", F.sum("customers").over(longer)).where("churned > 0")
+    return at_risk.select(
+        "country", "day", "at_risk", "churned", F.product(1 - F.col("churned") / F.col("at_risk")).over(country).alias("survival")
+    )
+
+
 def churn_drivers(store: Store) -> DataFrame:
     """Churn rate of the buyers who share a trait, and that rate against all buyers' (``relative_risk``).
 
@@ -89,6 +113,10 @@ def run_customer_status_history(spark: SparkSession, location: str) -> DataFrame
     return spark.read.parquet(save_table(history, store_job_location(spark, "customer_status_history", location)))
 
 
+def run_churn_survival(spark: SparkSession, location: str) -> DataFrame:
+    return churn_survival(load_store(spark, location))
+
+
 def run_churn_drivers(spark: SparkSession, location: str) -> DataFrame:
     return churn_drivers(load_store(spark, location))
 
@@ -115,6 +143,27 @@ calendar AS (
 SELECT customer_id, min(d) AS valid_from, max(d) AS valid_to, status FROM runs GROUP BY customer_id, status, run
 """
 
+# Looks at every day of every customer, then at every customer for each day number.
+CHURN_SURVIVAL_SQL = """
+WITH span AS (SELECT max(invoice_date)::DATE AS as_of FROM invoice),
+visits AS (SELECT DISTINCT customer_id, invoice_date::DATE AS visit FROM invoice),
+calendar AS (
+    SELECT customer_id, min(visit) AS first_visit, unnest(generate_series(min(visit), (SELECT as_of FROM span), INTERVAL 1 DAY))::DATE AS d
+    FROM visits GROUP BY customer_id
+), stays AS (
+    SELECT c.customer_id, any_value(c.first_visit) AS first_visit, min(c.d) FILTER (v.visit < (c.d - INTERVAL 6 MONTH)::DATE) AS left_on
+    FROM calendar c ASOF JOIN visits v ON c.customer_id = v.customer_id AND c.d >= v.visit GROUP BY c.customer_id
+), durations AS (
+    SELECT h.country, CAST(coalesce(left_on, (SELECT as_of FROM span)) - first_visit AS INTEGER) AS duration, left_on IS NOT NULL AS gone
+    FROM stays LEFT JOIN store_customer h USING (customer_id)
+), steps AS (
+    SELECT s.country, s.duration AS day, count(*) AS at_risk, count(*) FILTER (d.gone AND d.duration = s.duration) AS churned
+    FROM (SELECT DISTINCT country, duration FROM durations WHERE gone) s
+    JOIN durations d ON s.country IS NOT DISTINCT FROM d.country AND d.duration >= s.duration GROUP BY s.country, s.duration
+)
+SELECT country, day, at_risk, churned, product(1 - churned / at_risk) OVER (PARTITION BY country ORDER BY day) AS survival FROM steps
+"""
+
 EARLY_CHURN_WATCHLIST_SQL = f"""
 WITH span AS (SELECT max(invoice_date)::DATE AS as_of FROM invoice),
 buyers AS (

@@ -30,6 +30,31 @@ def revenue_by_geography(store: Store) -> DataFrame:
     )
 
 
+# Grouping columns from the widest to the narrowest, and the level that groups by each and those before it.
+LEVELS = {"billing_country": "country", "billing_state": "state", "billing_city": "city"}
+
+
+def revenue_subtotals(store: Store) -> DataFrame:
+    """Revenue, invoice rows and distinct customers per city, state and country, and in total.
+
+    ``level`` tells a subtotal from a place whose name is missing.  One scan serves all
+    levels: sales are first added up by place and customer, then by each level and
+    customer, so that counting customers exactly needs no further pass.
+    """
+    places = list(LEVELS)
+    per_customer = store["invoice"].groupBy(*places, "customer_id").agg(F.sum("total").alias("revenue"), F.count(F.lit(1)).alias("invoices"))
+    sets = [[*places[:depth], "customer_id"] for depth in range(len(places) + 1)]
+    # A column's bit in the grouping id is set where it is not grouped by; the customer's is the lowest and never set.
+    grouped_by = lambda column: F.grouping_id().bitwiseAND(1 << len(places) - places.index(column)) == 0
+    level = F.coalesce(*[F.when(grouped_by(column), F.lit(name)) for column, name in reversed(LEVELS.items())], F.lit("total"))
+    by_level = per_customer.groupingSets(sets, *places, "customer_id").agg(
+        level.alias("level"), F.sum("revenue").alias("revenue"), F.sum("invoices").alias("invoices")
+    )
+    return by_level.groupBy("level", *places).agg(
+        F.sum("revenue").cast(MONEY_SUM).alias("total_revenue"), F.sum("invoices").alias("total_invoices"), F.count("customer_id").alias("total_customers")
+    )
+
+
 def _spend_profile(per_customer: DataFrame, measure: str) -> DataFrame:
     return per_customer.groupBy(F.col("billing_country").alias("country")).agg(
         F.count(F.lit(1)).alias("total_customers"),
@@ -84,6 +109,10 @@ def run_revenue_by_geography(spark: SparkSession, location: str) -> DataFrame:
     return revenue_by_geography(load_store(spark, location))
 
 
+def run_revenue_subtotals(spark: SparkSession, location: str) -> DataFrame:
+    return revenue_subtotals(load_store(spark, location))
+
+
 def run_country_spend_profile(spark: SparkSession, location: str) -> DataFrame:
     return country_spend_profile(load_store(spark, location))
 
@@ -111,6 +140,14 @@ SELECT billing_country, billing_state, billing_city,
 FROM invoice GROUP BY billing_country, billing_state, billing_city
 """
 
+REVENUE_SUBTOTALS_SQL = " UNION ALL ".join(
+    f"""
+SELECT '{level}' AS level, {", ".join(c if i < depth else f"NULL AS {c}" for i, c in enumerate(LEVELS))},
+       CAST(SUM(total) AS DECIMAL(20,2)) AS total_revenue, COUNT(*) AS total_invoices, COUNT(DISTINCT customer_id) AS total_customers
+FROM invoice {"GROUP BY " + ", ".join(list(LEVELS)[:depth]) if depth else "HAVING COUNT(*) > 0"}"""
+    for depth, level in enumerate(["total", *LEVELS.values()])
+)
+
 COUNTRY_SPEND_PROFILE_SQL = f"""
 WITH per_customer AS (
   SELECT customer_id, billing_country, SUM(total) AS spend, COUNT(*) AS invoices
