@@ -9,13 +9,12 @@ resumes where it left off without losing or double counting rows:
 * ``customer_activity`` and ``revenue_by_country_day`` keep running aggregates in
   Spark's state store and merge each micro-batch's updated rows into the target table;
   no watermark drops late rows.
-* ``reactivations`` must revise earlier answers when a late invoice arrives, so each
-  micro-batch records its new invoices, recomputes the affected customers' gaps from
-  their full, de-duplicated history and replaces their rows in the target table.
+* ``reactivations`` and ``silence_alerts`` must revise earlier answers when a late invoice
+  arrives, so each micro-batch recomputes the affected customers' rows from their own
+  history and replaces them in the target table.
 
-A merged table has two copies that take turns: a micro-batch reads the copy of the one
-before and overwrites the other, so a replayed batch gives the same table again and the
-table takes no more room as batches go by.
+Targets are merged tables (see ``merged``): a micro-batch reads and rewrites only the
+buckets of the rows it changes, and a repeated batch gives the same table again.
 
 ``run_until_idle`` processes everything that has landed and stops (``availableNow``);
 pass a processing-time trigger to keep a job running.
@@ -23,18 +22,16 @@ pass a processing-time trigger to keep a job running.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from storelens.functions.dates import silent_from
 from storelens.functions.numbers import MONEY_SUM
 from storelens.operators.sequence import previous_event
 from storelens.session import fresh_location
 from storelens.sources.schema import SCHEMAS
+from storelens.streaming.merged import MergedTable
 
 
 def invoice_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:
@@ -58,36 +55,6 @@ def _start(writer, checkpoint: str, trigger: dict | None) -> StreamingQuery:
     return writer.start()
 
 
-def _read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as error:
-        if "PATH_NOT_FOUND" in str(error) or "UNABLE_TO_INFER_SCHEMA" in str(error):
-            return None
-        raise
-
-
-def _write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Write one micro-batch's output to its own folder, replacing a replayed attempt."""
-    df.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
-
-
-def _merge(changes: DataFrame, target: str, keys: list[str], batch_id: int, replaced: DataFrame | None = None) -> None:
-    """Upsert a micro-batch's rows by ``keys``; rows whose keys are in ``replaced`` (default: the changes) go."""
-    before = _read_if_exists(changes.sparkSession, f"{target}/copy={(batch_id + 1) % 2}") if batch_id else None
-    if before is not None:
-        gone = (changes if replaced is None else replaced).select(*[F.col(k).alias(f"_{k}") for k in keys]).distinct()
-        same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
-        changes = before.drop("batch_id").join(gone, same, "left_anti").unionByName(changes)
-    changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("overwrite").parquet(f"{target}/copy={batch_id % 2}")
-
-
-def _current(spark: SparkSession, target: str) -> DataFrame:
-    """The rows of a merged table after its latest micro-batch."""
-    copies = spark.read.parquet(target)
-    return copies.where(F.col("batch_id") == copies.select(F.max("batch_id")).scalar()).drop("batch_id", "copy")
-
-
 # --- exactly-once clean invoice table ---------------------------------------------------
 
 
@@ -112,14 +79,14 @@ def customer_activity(stream: DataFrame, target: str, checkpoint: str, trigger:
         F.max("invoice_date").alias("last_purchase"),
     )
     writer = activity.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _merge(df, f"{target}/table", ["customer_id"], batch_id)
+        lambda df, batch_id: MergedTable(f"{target}/table", "customer_id").merge(df, ["customer_id"], batch_id)
     )
     return _start(writer, checkpoint, trigger)
 
 
 def read_customer_activity(spark: SparkSession, target: str) -> DataFrame:
     """The current activity table: one row per customer."""
-    return _current(spark, f"{target}/table")
+    return MergedTable(f"{target}/table", "customer_id").read(spark)
 
 
 # --- revenue per billing country and day -------------------------------------------------
@@ -137,14 +104,14 @@ def revenue_by_country_day(stream: DataFrame, target: str, checkpoint: str, trig
         .agg(F.sum("total").cast(MONEY_SUM).alias("revenue"), F.count(F.lit(1)).alias("orders"))
     )
     writer = per_customer.writeStream.outputMode("update").foreachBatch(
-        lambda df, batch_id: _merge(df, f"{target}/table", ["billing_country", "day", "customer_id"], batch_id)
+        lambda df, batch_id: MergedTable(f"{target}/table", "day").merge(df, ["billing_country", "day", "customer_id"], batch_id)
     )
     return _start(writer, checkpoint, trigger)
 
 
 def read_revenue_by_country_day(spark: SparkSession, target: str) -> DataFrame:
     """The current table: one row per billing country and day."""
-    return _current(spark, f"{target}/table").groupBy("billing_country", "day").agg(
+    return MergedTable(f"{target}/table", "day").read(spark).groupBy("billing_country", "day").agg(
         F.sum("revenue").cast(MONEY_SUM).alias("revenue"),
         F.sum("orders").cast("bigint").alias("orders"),
         F.count(F.lit(1)).alias("customers"),
@@ -164,16 +131,13 @@ def reactivation_rows(history: DataFrame, gap_days: int) -> DataFrame:
 
 
 def _reactivation_batch(batch: DataFrame, batch_id: int, target: str, gap_days: int) -> None:
-    spark, seen_root = batch.sparkSession, f"{target}/seen"
+    seen = MergedTable(f"{target}/seen", "customer_id")
     new = batch.select("invoice_id", "customer_id", "invoice_date").dropDuplicates(["invoice_id"])
-    seen = _read_if_exists(spark, seen_root)
-    if seen is not None:
-        new = new.join(seen.filter(F.col("batch_id") < batch_id).select("invoice_id"), "invoice_id", "left_anti")
-    _write_batch(new, seen_root, batch_id)
-    history = spark.read.parquet(seen_root).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-    affected = spark.read.parquet(f"{seen_root}/batch_id={batch_id}").select("customer_id").distinct()
-    rows = reactivation_rows(history.join(affected, "customer_id", "left_semi"), gap_days)
-    _merge(rows, f"{target}/table", ["customer_id"], batch_id, replaced=affected)
+    seen.merge(new, ["customer_id", "invoice_id"], batch_id)
+    affected = new.select("customer_id").distinct()
+    if (history := seen.touched(affected)) is not None:
+        rows = reactivation_rows(history.join(affected, "customer_id", "left_semi"), gap_days)
+        MergedTable(f"{target}/table", "customer_id").merge(rows, ["customer_id"], batch_id, replaced=affected)
 
 
 def reactivations(stream: DataFrame, target: str, checkpoint: str, gap_days: int = 90,
@@ -187,7 +151,52 @@ def reactivations(stream: DataFrame, target: str, checkpoint: str, gap_days: int
 
 def read_reactivations(spark: SparkSession, target: str) -> DataFrame:
     """The current reactivation table: each customer's rows from their latest recomputation."""
-    return _current(spark, f"{target}/table")
+    return MergedTable(f"{target}/table", "customer_id").read(spark)
+
+
+# --- customers falling silent -------------------------------------------------------------
+
+
+def silent_runs(days: DataFrame, months: int) -> DataFrame:
+    """The silences between each customer's purchase ``day`` values, and the one after the last.
+
+    The last one has no ``ended_on`` and begins on a date that may still lie ahead.
+    """
+    following = F.lead("day").over(Window.partitionBy("customer_id").orderBy("day"))
+    runs = days.select("customer_id", silent_from("day", months).alias("alert_date"), F.col("day").alias("last_purchase"), following.alias("ended_on"))
+    return runs.where(F.col("ended_on").isNull() | (F.col("alert_date") < F.col("ended_on")))
+
+
+def _silence_batch(batch: DataFrame, batch_id: int, target: str, months: int) -> None:
+    seen = MergedTable(f"{target}/seen", "customer_id")
+    new = batch.select("customer_id", F.to_date("invoice_date").alias("day")).distinct()
+    seen.merge(new, ["customer_id", "day"], batch_id)
+    affected = new.select("customer_id").distinct()
+    if (history := seen.touched(affected)) is not None:
+        rows = silent_runs(history.join(affected, "customer_id", "left_semi"), months)
+        MergedTable(f"{target}/table", "customer_id").merge(rows, ["customer_id"], batch_id, replaced=affected)
+    clock = MergedTable(f"{target}/clock", "clock", buckets=1)
+    times = new.select(F.lit("latest").alias("clock"), "day")
+    if (before := clock.touched(times, batch_id)) is not None:
+        times = times.unionByName(before)
+    clock.merge(times.groupBy("clock").agg(F.max("day").alias("day")), ["clock"], batch_id)
+
+
+def silence_alerts(stream: DataFrame, target: str, checkpoint: str, months: int = 3, trigger: dict | None = None) -> StreamingQuery:
+    """Raise an alert once a customer's latest purchase is more than ``months`` months old, in event time.
+
+    Every purchase sets the date on which its customer would fall silent.  The latest
+    invoice date seen so far is the clock: as it passes that date, the alert shows in
+    ``read_silence_alerts``, whoever bought.  Late purchases correct or withdraw alerts.
+    """
+    writer = stream.writeStream.foreachBatch(lambda df, batch_id: _silence_batch(df, batch_id, target, months))
+    return _start(writer, checkpoint, trigger)
+
+
+def read_silence_alerts(spark: SparkSession, target: str) -> DataFrame:
+    """The alerts raised so far: one row for each unbroken silence."""
+    clock = MergedTable(f"{target}/clock", "clock", buckets=1).read(spark).select(F.max("day")).scalar()
+    return MergedTable(f"{target}/table", "customer_id").read(spark).where(F.col("alert_date") <= clock)
 
 
 # --- whole runs over a store's invoices ---------------------------------------------------
@@ -226,6 +235,13 @@ def run_reactivations(spark: SparkSession, location: str) -> DataFrame:
     return read_reactivations(spark, out)
 
 
+def run_silence_alerts(spark: SparkSession, location: str) -> DataFrame:
+    """Stream a store's invoice files into a new table of alerts."""
+    out = fresh_location(spark, "stream_silence_alerts")
+    run_until_idle(silence_alerts(_store_stream(spark, location), out, f"{out}/checkpoint"))
+    return read_silence_alerts(spark, out)
+
+
 CLEAN_INVOICES_SQL = "SELECT DISTINCT * FROM invoice"
 
 CUSTOMER_ACTIVITY_SQL = """
@@ -253,3 +269,19 @@ SELECT customer_id, invoice_id, invoice_date, previous_date,
 FROM seq
 WHERE previous_date IS NOT NULL AND date_diff('day', CAST(previous_date AS DATE), CAST(invoice_date AS DATE)) > 90
 """
+
+# Looks at every day of every customer.
+SILENCE_ALERTS_SQL = """
+WITH span AS (SELECT max(invoice_date)::DATE AS as_of FROM invoice),
+visits AS (SELECT DISTINCT customer_id, invoice_date::DATE AS visit FROM invoice),
+calendar AS (
+    SELECT customer_id, unnest(generate_series(min(visit), (SELECT as_of FROM span), INTERVAL 1 DAY))::DATE AS d FROM visits GROUP BY customer_id
+), silent AS (
+    SELECT c.customer_id, v.visit AS last_purchase, min(c.d) AS alert_date
+    FROM calendar c ASOF JOIN visits v ON c.customer_id = v.customer_id AND c.d >= v.visit
+    WHERE v.visit < (c.d - INTERVAL 3 MONTH)::DATE GROUP BY c.customer_id, v.visit
+)
+SELECT customer_id, alert_date, last_purchase,
+       (SELECT min(visit) FROM visits v WHERE v.customer_id = s.customer_id AND v.visit > s.last_purchase) AS ended_on
+FROM silent s
+"""

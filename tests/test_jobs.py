@@ -63,6 +63,19 @@ def test_upsert_picks_up_late_invoices_and_changed_lines(spark):
     assert {str(r.day) for r in days} == {"2019-03-31", "2020-06-30"}
 
 
+def test_upsert_drops_lines_of_a_day_that_lost_its_invoice(spark):
+    target, store = _fresh() + "/upsert", golden_store(spark)
+    jobs.incremental_sales_upsert(store, target)
+    moved = F.when(F.col("invoice_id") == 9, F.lit("2020-07-05").cast("timestamp_ntz")).otherwise(F.col("invoice_date"))
+    corrected = store.replace(invoice=store["invoice"].withColumn("invoice_date", moved))
+    for _ in range(2):
+        rows = jobs.incremental_sales_upsert(corrected, target).collect()
+        assert len(rows) == len({r.invoice_line_id for r in rows}) == store["invoice_line"].count()
+        assert {str(r.invoice_date.date()) for r in rows if r.invoice_id == 9} == {"2020-07-05"}
+    # The day may come back.
+    assert jobs.incremental_sales_upsert(store, target).where("invoice_date = '2020-06-30'").count() == 2
+
+
 def test_store_review_exports_every_report_with_its_rows(spark):
     store = golden_store(spark)
     rows = {r.report: r.rows for r in review.store_report_export(store, _fresh() + "/review").collect()}
