@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,9 @@ from storelens.sources.store import Store, load_store
 
 CAMPAIGN_START = "2019-01-01"
 CAMPAIGN_END = "2019-03-31"
+REDRAWS = 2000
+# Customers are redrawn in at most this many groups, of at least 1,000 customers each.
+REDRAW_GROUPS = 1024
 
 
 def _label(col, start: str):
@@ -40,6 +45,57 @@ def campaign_retention(store: Store, start: str = CAMPAIGN_START, end: str = CAM
     return buyers.where("customer_id IS NOT NULL").agg(F.count_if(F.col("during") & F.col("after")).alias("retained_customers"))
 
 
+def _redrawn_sales(buyers: DataFrame, columns: list[str], redraws: int) -> DataFrame:
+    """Sums of ``columns`` over ``redraws`` draws of as many buyers as there are, with replacement.
+
+    First it is drawn how many buyers each group gives to each draw, then which ones: this
+    is the same as drawing from all at once, but no task sees more than one group.
+    """
+    groups = int(min(REDRAW_GROUPS, 1 + buyers.count() // 1000))
+    grouped = buyers.withColumn("group", F.pmod(F.xxhash64("customer_id"), F.lit(groups)))
+    sizes = {r.group: r["count"] for r in grouped.groupBy("group").count().orderBy("group").collect()}
+    total = sum(sizes.values())
+    shares = np.random.default_rng(0).multinomial(total, np.array(list(sizes.values())) / max(total, 1), redraws) if sizes else np.zeros((redraws, 0), int)
+    drawn = dict(zip(sizes, shares.T))
+
+    def redraw(key: tuple, rows: pa.Table) -> pa.Table:
+        group = key[0].as_py()
+        rows = rows.sort_by("customer_id")
+        values = np.column_stack([rows[c].to_numpy() for c in columns])
+        random, chances = np.random.default_rng([1, group]), np.full(len(rows), 1 / len(rows))
+        step = max(1, 4_000_000 // len(rows))
+        sums = np.concatenate([random.multinomial(drawn[group][i : i + step], chances) @ values for i in range(0, redraws, step)])
+        return pa.table({"redraw": np.arange(redraws), **dict(zip(columns, sums.T))})
+
+    sums = grouped.groupBy("group").applyInArrow(redraw, "redraw bigint, " + ", ".join(f"{c} double" for c in columns))
+    return sums.groupBy("redraw").agg(*[F.sum(c).alias(c) for c in columns])
+
+
+def campaign_effect(store: Store, market: str = "USA", start: str = CAMPAIGN_START, end: str = CAMPAIGN_END, redraws: int = REDRAWS) -> DataFrame:
+    """How much more sales grew in ``market`` during a campaign than in the other markets, with a 95 % interval.
+
+    Growth compares the campaign's time (both ends at midnight) with the same time a year
+    earlier, so that season and trend fall out.  The interval comes from redrawing the
+    customers, each with all their orders, as one customer's orders belong together.
+    """
+    bounds = {"now": (midnight(start), midnight(end))}
+    bounds["before"] = tuple(F.add_months(F.to_date(b), -12).cast("timestamp_ntz") for b in bounds["now"])
+    during = {name: F.col("invoice_date").between(*window) for name, window in bounds.items()}
+    here = {"market": F.col("billing_country") == market, "other": F.col("billing_country") != market}
+    columns = {f"{place}_{time}": F.when(is_here & is_then, F.col("total")) for place, is_here in here.items() for time, is_then in during.items()}
+    buyers = distinct_invoices(store, during["now"] | during["before"]).groupBy("customer_id").agg(
+        *[F.coalesce(F.sum(value), F.lit(0)).cast(MONEY_SUM).alias(name) for name, value in columns.items()]
+    )
+    growth = lambda place: F.try_divide(F.col(f"{place}_now").cast("double"), F.col(f"{place}_before").cast("double"))
+    effect = (F.try_divide(growth("market"), growth("other")) - 1) * 100
+    redrawn = _redrawn_sales(buyers.select("customer_id", *[F.col(c).cast("double").alias(c) for c in columns]), list(columns), redraws)
+    interval = redrawn.select(effect.alias("effect")).select(F.percentile("effect", F.array(F.lit(0.025), F.lit(0.975)))).scalar()
+    return buyers.agg(*[F.sum(c).alias(c) for c in columns]).select(
+        F.lit(market).alias("market"), growth("market").alias("market_growth"), growth("other").alias("other_growth"), effect.alias("effect_pct"),
+        F.get(interval, F.lit(0)).alias("low_pct"), F.get(interval, F.lit(1)).alias("high_pct"),
+    )
+
+
 def campaign_acquisition(store: Store, start: str = CAMPAIGN_START) -> DataFrame:
     """New customers per month of their first purchase, labelled before or after ``start``.
 
@@ -142,6 +198,10 @@ def run_campaign_retention(spark: SparkSession, location: str) -> DataFrame:
     return campaign_retention(load_store(spark, location))
 
 
+def run_campaign_effect(spark: SparkSession, location: str) -> DataFrame:
+    return campaign_effect(load_store(spark, location))
+
+
 def run_campaign_acquisition(spark: SparkSession, location: str) -> DataFrame:
     return campaign_acquisition(load_store(spark, location))
 

@@ -1,7 +1,7 @@
-"""Tables that the micro-batches of a stream update in place.
+"""Tables that batches of changes, such as a stream's micro-batches, update in place.
 
-Rows are dealt into buckets by a hash of one column, and a micro-batch reads and rewrites
-only the buckets it touches.  A bucket has two copies that take turns: the new one is
+Rows are dealt into buckets by a hash of one column, and a batch reads and rewrites only
+the buckets it touches.  A bucket has two copies that take turns: the new one is
 written beside the current one, and a small table of versions, written last, says which
 copy of each bucket counts.  So readers never see half a batch, a bucket can become
 empty, and a batch that is repeated after a stop gives the same table again.
@@ -63,6 +63,11 @@ class MergedTable:
         rows = self._rows(spark, self._versions(spark))
         return spark.read.parquet(f"{self.location}/columns") if rows is None else rows
 
+    def latest_batch(self, spark: SparkSession) -> int:
+        """The number of the latest batch; -1 before the first."""
+        rows = read_if_exists(spark, f"{self.location}/versions")
+        return -1 if rows is None else rows.agg(F.max("written_by")).first()[0]
+
     def touched(self, keys: DataFrame, batch_id: int | None = None) -> DataFrame | None:
         """The rows in the buckets of ``keys``, as they were before batch ``batch_id`` (default: now); None without any."""
         spark = keys.sparkSession
@@ -73,6 +78,7 @@ class MergedTable:
     def merge(self, changes: DataFrame, keys: list[str], batch_id: int, replaced: DataFrame | None = None) -> None:
         """Upsert ``changes`` by ``keys``, which include the table's key; rows whose keys are in ``replaced`` (default: the changes) go."""
         spark = changes.sparkSession
+        incoming = changes.persist()  # computed once, not for every use
         gone = (changes if replaced is None else replaced).select(*keys).distinct()
         versions = self._versions(spark, batch_id)
         touched = {r.bucket for r in gone.select(self._bucket().alias("bucket")).distinct().collect()}
@@ -96,3 +102,4 @@ class MergedTable:
         rows = [(b, copy, n, batch_id) for b, (copy, n) in versions.items()] + [(NO_BUCKET, 0, batch_id, batch_id)]
         table = spark.createDataFrame(rows, "bucket int, copy int, batch_id bigint, written_by bigint")
         table.coalesce(1).write.mode("overwrite").parquet(f"{self.location}/versions/turn={batch_id % 2}")
+        incoming.unpersist()

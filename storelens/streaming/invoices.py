@@ -13,7 +13,7 @@ resumes where it left off without losing or double counting rows:
   arrives, so each micro-batch recomputes the affected customers' rows from their own
   history and replaces them in the target table.
 
-Targets are merged tables (see ``merged``): a micro-batch reads and rewrites only the
+Targets are merged tables (see ``sources.merged``): a micro-batch reads and rewrites only the
 buckets of the rows it changes, and a repeated batch gives the same table again.
 
 ``run_until_idle`` processes everything that has landed and stops (``availableNow``);
@@ -30,8 +30,8 @@ from storelens.functions.dates import silent_from
 from storelens.functions.numbers import MONEY_SUM
 from storelens.operators.sequence import previous_event
 from storelens.session import fresh_location
+from storelens.sources.merged import MergedTable
 from storelens.sources.schema import SCHEMAS
-from storelens.streaming.merged import MergedTable
 
 
 def invoice_stream(spark: SparkSession, landing: str, files_per_trigger: int | None = None) -> DataFrame:

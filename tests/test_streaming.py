@@ -9,9 +9,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
+from storelens.sources.merged import MergedTable
 from storelens.sources.schema import SCHEMAS
 from storelens.streaming import invoices
-from storelens.streaming.merged import MergedTable
 from tests.compare import assert_same, duck
 
 
