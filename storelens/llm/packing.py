@@ -11,6 +11,10 @@ first (a filling that could hold a larger piece instead is dominated), starts fr
 best-fit filling, and stops when nothing is wasted.  Each filling is used as often as the
 counts allow.
 
+If the tokens would fit into fewer sequences, the last ones are opened again, then more of
+them and in the end all, and every way to complete them is tried that does not waste too
+much.  ``packing_plan`` says how to lift the limit on that search.
+
 Defined results for odd input: a null or empty text is a document of its end token alone;
 only documents longer than a sequence are cut; repeated rows are packed separately; an
 empty table gives an empty result; other columns are ignored.
@@ -41,6 +45,8 @@ KNOWN_WORDS = 500_000
 OUTPUT_ROWS = 1000
 # The search for one filling keeps the best one found after so many steps.
 SEARCH_STEPS = 300
+# Fillings tried to save a sequence where the tokens would fit into fewer; ``math.inf`` tries all.
+REPACK_STEPS = 20_000
 
 
 class WordTokenizer:
@@ -189,28 +195,123 @@ def best_filling(counts: np.ndarray, room: int, steps: int = SEARCH_STEPS) -> li
     return best
 
 
-def packing_plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS) -> np.ndarray:
+def _fillings(lengths: list[int], counts: list[int], room: int, at: int = 0, chosen: tuple[int, ...] = ()) -> Iterator[tuple[int, ...]]:
+    """Every filling of ``room`` to which no piece that is left can be added, larger pieces first.
+
+    ``lengths`` falls, and ``counts`` has the pieces left of each.  While a filling is in
+    use, its pieces are taken out of ``counts``.
+    """
+    if not any(count and length <= room for length, count in zip(lengths[::-1], counts[::-1])):
+        yield chosen
+        return
+    for i in range(at, len(lengths)):
+        most = min(room // lengths[i], counts[i])
+        for times in range(most, 0, -1):
+            counts[i] -= times
+            yield from _fillings(lengths, counts, room - times * lengths[i], i + 1, chosen + (lengths[i],) * times)
+            counts[i] += times
+
+
+def repacked(pieces: Counter, capacity: int, sequences: int, steps: float) -> tuple[list[tuple[int, ...]] | None, float]:
+    """``pieces`` (by length) in at most ``sequences`` sequences, if there is a way, and the steps left.
+
+    Each sequence takes the largest piece left and is completed in every way that wastes
+    no more than may be wasted in all; what was left in vain once is not tried again.
+    """
+    lengths = sorted(pieces, reverse=True)
+    counts, spare = [pieces[length] for length in lengths], sequences * capacity - sum(length * n for length, n in pieces.items())
+    if spare < 0:
+        return None, steps
+
+    def completions() -> Iterator[tuple[int, ...]]:
+        first = next(i for i, count in enumerate(counts) if count)
+        counts[first] -= 1
+        for rest in _fillings(lengths, counts, capacity - lengths[first], first):
+            yield (lengths[first], *rest)
+        counts[first] += 1
+
+    open_sequences, chosen, wasted, seen = [completions()], [], [0], set()
+    while open_sequences and steps > 0:
+        steps -= 1
+        if len(chosen) == len(open_sequences):  # the last choice led nowhere
+            chosen.pop()
+            wasted.pop()
+        filling = next(open_sequences[-1], None)
+        if filling is None:
+            open_sequences.pop()
+            continue
+        waste = wasted[-1] + capacity - sum(filling)
+        chosen.append(filling)
+        wasted.append(waste)
+        if not any(counts):
+            return chosen, steps
+        state = (len(chosen), *counts)
+        if waste <= spare and state not in seen:
+            seen.add(state)
+            open_sequences.append(completions())
+    return None, steps
+
+
+def tightened(fillings: list[tuple[tuple[int, ...], int]], capacity: int, steps: float) -> list[tuple[tuple[int, ...], int]]:
+    """``fillings`` (with how often each is used) in fewer sequences while the tokens would fit into fewer.
+
+    The last sequences are opened again, twice as many each time and in the end all, and
+    their pieces packed into one sequence less.
+    """
+    tokens = sum(times * sum(filling) for filling, times in fillings)
+    used = sum(times for _, times in fillings)
+    reopened = 2
+    while steps > 0 and used > -(-tokens // capacity):
+        kept, pieces, freed = list(fillings), Counter(), 0
+        while kept and freed < reopened:
+            filling, times = kept.pop()
+            again = min(times, reopened - freed)
+            if times > again:
+                kept.append((filling, times - again))
+            freed += again
+            pieces.update({length: n * again for length, n in Counter(filling).items()})
+        better, steps = repacked(pieces, capacity, freed - 1, steps)
+        if better is not None:
+            fillings, used = kept + [(filling, 1) for filling in better], used - 1
+        elif freed == used:
+            break  # nothing left to open
+        else:
+            reopened *= 2
+    return fillings
+
+
+def packing_plan(counts: dict[int, int], capacity: int = SEQUENCE_TOKENS, steps: float = REPACK_STEPS) -> np.ndarray:
     """Where the pieces of each length go, as rows of
-    (length, first rank, first sequence, pieces in each sequence, offset of the first), in order."""
+    (length, first rank, first sequence, pieces in each sequence, offset of the first), in order.
+
+    Sequences are filled one after the other as well as possible.  If that takes more of
+    them than the tokens need, earlier choices are changed for up to ``steps`` steps;
+    ``math.inf`` searches until no plan can be shorter.
+    """
     left = np.zeros(capacity + 1, np.int64)
     for length, pieces in counts.items():
         left[length] = pieces
-    ranks, rows, sequences = np.zeros(capacity + 1, np.int64), [], 0
-    largest = capacity
+    largest, fillings = capacity, []
     while True:
         while largest and not left[largest]:
             largest -= 1
         if not largest:
             break
         left[largest] -= 1
-        filling = Counter([largest, *best_filling(left, capacity - largest)])
+        filling = (largest, *best_filling(left, capacity - largest))
         left[largest] += 1
-        times = min(int(left[length]) // uses for length, uses in filling.items())
+        uses = Counter(filling)
+        times = min(int(left[length]) // n for length, n in uses.items())
+        for length, n in uses.items():
+            left[length] -= n * times
+        fillings.append((filling, times))
+
+    ranks, rows, sequences = np.zeros(capacity + 1, np.int64), [], 0
+    for filling, times in tightened(fillings, capacity, steps):
         offset = 0
-        for length, uses in filling.items():
+        for length, uses in Counter(filling).items():
             rows.append((length, ranks[length], sequences, uses, offset))
             ranks[length] += uses * times
-            left[length] -= uses * times
             offset += uses * length
         sequences += times
     return np.array(sorted(rows), np.int64).reshape(-1, 5)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 import zlib
 from collections import Counter, defaultdict
@@ -206,6 +207,40 @@ def test_filling_is_as_full_as_any_subset():
         assert sum(filling) == max(sums) and not Counter(filling) - Counter(lengths.tolist())
 
 
+def fewest_sequences(lengths: list[int], capacity: int) -> int:
+    """By going through all subsets: the sequences used and the fill of the last one, as few as can be."""
+    best = {0: (1, 0)}
+    for chosen in range(1, 1 << len(lengths)):
+        ways = []
+        for i, length in enumerate(lengths):
+            if chosen >> i & 1:
+                used, fill = best[chosen ^ 1 << i]
+                ways.append((used, fill + length) if fill + length <= capacity else (used + 1, length))
+        best[chosen] = min(ways)
+    return best[(1 << len(lengths)) - 1][0]
+
+
+def test_plans_use_as_few_sequences_as_an_exact_search():
+    rng = np.random.default_rng(8)
+    cases = [(100, [61, 53, 47, 46, 44, 37, 26, 24, 22, 22, 12])]
+    cases += [(capacity := int(rng.integers(10, 60)), rng.integers(1, capacity + 1, rng.integers(1, 11)).tolist()) for _ in range(300)]
+    for capacity, lengths in cases:
+        plan = packing.packing_plan(Counter(lengths), capacity, math.inf)
+        place = defaultdict(list)
+        for length, (first, sequence, uses, offset), end in (
+            (int(row[0]), row[1:].tolist(), int(plan[i + 1, 1]) if i + 1 < len(plan) and plan[i + 1, 0] == row[0] else lengths.count(int(row[0])))
+            for i, row in enumerate(plan)
+        ):
+            for rank in range(end - first):
+                place[sequence + rank // uses].append((offset + rank % uses * length, length))
+        assert Counter(length for parts in place.values() for _, length in parts) == Counter(lengths)
+        for parts in place.values():
+            ends = np.cumsum([0, *(length for _, length in sorted(parts))])
+            assert [offset for offset, _ in sorted(parts)] == ends[:-1].tolist() and ends[-1] <= capacity
+        assert len(place) == fewest_sequences(lengths, capacity), (capacity, lengths)
+    assert len(packing.packing_plan(Counter(), 10)) == 0
+
+
 def test_repeated_passages_are_removed_from_later_documents(docs, empty):
     split = [(i, (t or "").encode().split()) for i, t, *_ in corpus_rows()]
     first: dict[tuple, int] = {}
