@@ -22,6 +22,7 @@ empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
+import hashlib
 import os
 from collections import Counter
 from collections.abc import Iterable, Iterator
@@ -245,7 +246,7 @@ def repacked(pieces: Counter, capacity: int, sequences: int, steps: float) -> tu
         wasted.append(waste)
         if not any(counts):
             return chosen, steps
-        state = (len(chosen), *counts)
+        state = hashlib.blake2b(np.array([len(chosen), *counts]).tobytes(), digest_size=16).digest()
         if waste <= spare and state not in seen:
             seen.add(state)
             open_sequences.append(completions())
