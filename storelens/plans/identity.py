@@ -50,10 +50,18 @@ def matching_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     placed = rows.where("named AND city IS NOT NULL AND country IS NOT NULL").select("customer_id", *place)
     people = placed.groupBy(*place).agg(F.min("customer_id").alias("first"))
     same_name = placed.join(people, place).select("customer_id", "first")
-    forms = people.select("first", "name", F.explode(shortened("name", max_edits)).alias("form"), "city", "country")
-    keyed = forms.select("first", "name", F.xxhash64("form", "city", "country").alias("form"), F.struct("city", "country").alias("place"))
-    other = keyed.select("form", "place", F.col("first").alias("other"), F.col("name").alias("other_name"))
-    near = keyed.join(other, ["form", "place"]).where((F.col("other") < F.col("first")) & (F.levenshtein("name", "other_name") <= max_edits))
+    # Forms go by a hash; only those that several people share are joined, and pairs are compared in full.
+    spread = people.repartition(customers.sparkSession.sparkContext.defaultParallelism, "first")
+    forms = spread.select("first", "city", "country", F.explode(shortened("name", max_edits)).alias("form")).select(
+        "first", F.xxhash64("form", "city", "country").alias("form")
+    )
+    shared = forms.groupBy("form").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("form")
+    meeting = forms.join(shared, "form")
+    pairs = meeting.join(meeting.select("form", F.col("first").alias("other")), "form").where("other < first").select("first", "other").distinct()
+    others = people.select(F.col("first").alias("other"), *[F.col(c).alias(f"other_{c}") for c in place])
+    near = pairs.join(people, "first").join(others, "other").where(
+        (F.col("city") == F.col("other_city")) & (F.col("country") == F.col("other_country")) & (F.levenshtein("name", "other_name") <= max_edits)
+    )
     links = same_email.unionByName(same_name).where("customer_id <> first").select(F.col("customer_id").alias("a"), F.col("first").alias("b"))
     return links.unionByName(near.select(F.col("first").alias("a"), F.col("other").alias("b"))).distinct()
 
