@@ -46,8 +46,9 @@ KNOWN_WORDS = 500_000
 OUTPUT_ROWS = 1000
 # The search for one filling keeps the best one found after so many steps.
 SEARCH_STEPS = 300
-# Fillings tried to save a sequence where the tokens would fit into fewer; ``math.inf`` tries all.
-REPACK_STEPS = 20_000
+# Work spent on saving sequences where the tokens would fit into fewer: each filling tried
+# counts once for every length there is to choose from.  ``math.inf`` tries all.
+REPACK_STEPS = 500_000
 
 
 class WordTokenizer:
@@ -233,7 +234,7 @@ def repacked(pieces: Counter, capacity: int, sequences: int, steps: float) -> tu
 
     open_sequences, chosen, wasted, seen = [completions()], [], [0], set()
     while open_sequences and steps > 0:
-        steps -= 1
+        steps -= len(lengths)
         if len(chosen) == len(open_sequences):  # the last choice led nowhere
             chosen.pop()
             wasted.pop()
