@@ -1,4 +1,4 @@
-"""Declared schemas of the store's eleven tables.
+"""Declared schemas of the store's eleven tables and of sign-ups and payments.
 
 Types follow the store's data: identifiers are BIGINT, money is DECIMAL(10,2) and
 times are timestamps without a time zone.  Columns listed here must be present with a
@@ -51,11 +51,19 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "playlist": _struct(("playlist_id", ID), ("name", TEXT)),
     "playlist_track": _struct(("playlist_id", ID), ("track_id", ID)),
+    "signup": _struct(
+        ("customer_id", ID), ("signed_up_at", TS), ("channel", TEXT), ("birth_date", T.DateType()), ("gender", TEXT),
+    ),
+    "payment": _struct(
+        ("payment_id", ID), ("invoice_id", ID), ("paid_at", TS), ("method", TEXT), ("amount", MONEY),
+    ),
 }
 
 REQUIRED = ("store_customer", "invoice", "invoice_line", "track", "album", "artist")
 OPTIONAL = ("genre", "media_type", "employee", "playlist", "playlist_track")
 TABLES = REQUIRED + OPTIONAL
+# Tables about accounts and money, which only the analyses that need them load.
+ACCOUNT_TABLES = ("signup", "payment")
 
 # The key of each table: its first column, or both columns of the membership table.
 KEYS: dict[str, tuple[str, ...]] = {

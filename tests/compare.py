@@ -12,6 +12,7 @@ import duckdb
 STORE_TABLES = (
     "store_customer", "invoice", "invoice_line", "track", "album", "artist", "genre",
     "media_type", "employee", "playlist", "playlist_track",
+    "signup", "payment",
 )
 
 
