@@ -3,29 +3,33 @@
 A page is cut into blocks: runs of text between block-level tags.  For every block a
 classifier gives the cost of calling it content and the cost of calling it boilerplate.
 Neighbouring blocks, and the next blocks with the same parent element, are joined by
-edges that cost something if their labels differ, except across the edge of a named part.  The labelling with the least total
-cost is a minimum cut between content and boilerplate, found by maximum flow, so a short
-paragraph between long ones stays and a link list beside them goes.
+edges that cost something if their labels differ, except across the edge of a named part.
+The labelling with the least total cost is a minimum cut between content and boilerplate,
+found by maximum flow, so a short paragraph between long ones stays and a link list beside
+them goes, even inside an ``article``.
 
 The classifier is a logistic model of text length, links and punctuation, which starts from
 documented weights and is fitted on a bounded sample of pages whose markup names its own
 parts (``article`` against ``nav``, ``footer`` and the like).  Where a page's tags name
-a part, that evidence is added to the costs.  Class names and ids are weaker evidence, as they
-also stand on wrappers ("has-sidebar"): they add a cost that long text outweighs, and an
-``article`` or ``main`` inside counts as content again.
+a part, that adds to the costs.  So do class names and ids.  Those that also stand on
+wrappers ("sidebar") are weak evidence, which long text outweighs, and an ``article`` or
+``main`` inside counts as content again; those of notices, adverts and comments are strong.
 
 Defined results for odd input: null and empty pages give an empty text; unclosed and
-stray tags are tolerated; scripts, styles and comments never count as text; repeated rows
-are extracted alike; an empty table gives an empty result; other columns are ignored.
+stray tags are tolerated; scripts, styles and comments never count as text; very long pages
+are read whole, in time that grows with their length; a block that costs the same either way
+is left out; repeated rows are extracted alike; an empty table gives an empty result; other
+columns are ignored.
 """
 
 from __future__ import annotations
 
 import re
-from collections import deque
+from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -34,27 +38,55 @@ from pyspark.sql import functions as F
 
 from storelens.llm.common import bounded_sample, read_table
 
-# Tags that stay inside a block; any other tag starts a new one.
-INLINE = frozenset(
-    "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd mark q rp rt ruby s samp small span "
-    "strike strong sub sup time tt u var wbr".split()
+# Tags that start and end blocks; any other tag stays inside its block.
+BLOCKS = frozenset(
+    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
+    "h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th "
+    "thead tr ul".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements whose text is never shown as text of the page.
-HIDDEN = frozenset("head script style noscript template textarea select option button svg math iframe object canvas audio video".split())
-BOILERPLATE_TAGS = frozenset("nav header footer aside form menu dialog".split())
-CONTENT_TAGS = frozenset("article main".split())
-BOILERPLATE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|masthead|menu|"
-    r"modal|nav|navbar|navigation|newsletter|notice|popup|promo|related|replies|respond|share|sharing|sidebar|social|sponsor(?:ed)?|"
-    r"subscribe|toolbar|widget)(?:$|[\s_-])",
-    re.IGNORECASE,
+HIDDEN = frozenset(
+    "annotation annotation-xml audio button canvas datalist head iframe noscript object script select style svg template "
+    "textarea video".split()
 )
+# Tags that end an open element of the second group, unless one of the third was opened since.
+IMPLIED_ENDS = [
+    (BLOCKS, ["p"], []),
+    ({"li"}, ["li"], ["ul", "ol", "menu"]),
+    ({"dt", "dd"}, ["dt", "dd"], ["dl"]),
+    ({"td", "th"}, ["td", "th"], ["table"]),
+    ({"tr", "tbody", "tfoot"}, ["tr"], ["table"]),
+    ({"tbody", "tfoot"}, ["thead", "tbody"], ["table"]),
+]
+# A form may wrap the whole page, so it counts like a wrapper's class name.
+BOILERPLATE_TAGS = frozenset("nav header footer aside menu dialog".split())
+CONTENT_TAGS = frozenset("article main".split())
+
 
-# Costs are in log-odds.  Named parts outweigh all edges of a block together.
-NAMED_COST = 8.0
-# What a class name or id like "sidebar" adds to the cost of content, once however many there are.
-CLASS_COST = 3.0
+def _named(words: str) -> re.Pattern:
+    return re.compile(rf"(?:^|[\s_-])(?:{words})(?:$|[\s_-])")
+
+
+# Class names and ids that also stand on wrappers, and those that only stand on the thing itself.
+LAYOUT_NAMES = _named(
+    "banner|breadcrumbs?|footer|header|masthead|menu|modal|nav|navbar|navigation|newsletter|popup|promo|related|share|sharing|"
+    "sidebar|social|sponsor(?:ed)?|subscribe|toolbar|widget"
+)
+NOTICE_NAMES = _named("ads?|adverts?|advertisement|comments?|consent|cookies?|disqus|notice|replies|respond")
+# "has-sidebar" tells what an element holds, not what it is.
+HOLDS_NAMES = re.compile(r"\S*\b(?:has|with|no|without)[_-]\S*")
+
+# Costs are in log-odds.  The text of a block counts for up to ``TEXT_COST`` either way.
+TEXT_COST = 4.0
+# What it adds to the cost of boilerplate that a tag names the part as content: less than the text
+# and the edges of a block together, so a list of links in an article goes, and a linked line between
+# its paragraphs stays.
+CONTENT_COST = 3.0
+# What it adds to the cost of content that a tag names the part as boilerplate.
+BOILERPLATE_COST = 5.0
+# What class names and ids add to the cost of content: none, one of ``LAYOUT_NAMES``, one of ``NOTICE_NAMES``.
+CLASS_COSTS = np.array([0.0, 3.0, 5.0])
 ADJACENT_COST, SAME_PARENT_COST = 0.8, 0.8
 # Weights of ``features`` before fitting: constant, log of words, share of linked words, sentence marks.
 PRIOR_WEIGHTS = (-1.0, 0.8, -4.0, 1.0)
@@ -68,73 +100,97 @@ class Block:
     linked: int
     parent: int
     evidence: int  # 1: in a part whose tag names it as content, -1: as boilerplate, 0: neither
-    classed: bool  # in a part whose class or id names it as boilerplate
+    classed: int  # which of ``CLASS_COSTS`` the classes and ids around it call for
+
+
+class _Element(NamedTuple):
+    """An open element; see ``Block`` for the last three."""
+
+    tag: str
+    parent: int
+    evidence: int
+    classed: int
 
 
 class _Blocks(HTMLParser):
-    """Cuts a page into blocks."""
+    """Cuts a page into blocks.  Each tag takes the same time however many are open."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, int, int, bool]] = []  # tag, number, evidence, classed
-        self.numbers = self.hidden = self.links = 0
+        self.open = [_Element("", 0, 0, 0)]
+        self.places: dict[str, list[int]] = defaultdict(list)  # where in ``open`` each tag is
+        self.block_places: list[int] = []
+        self.hidden_places: list[int] = []
+        self.numbers = 0
         self.text: list[str] = []
         self.linked: list[str] = []
 
-    def _end_block(self) -> None:
+    def end_block(self) -> None:
         if self.text and (words := "".join(self.text).split()):
-            parent = next((number for tag, number, *_ in reversed(self.open) if tag not in INLINE and tag != "p"), 0)
-            self.blocks.append(Block(words, len(" ".join(self.linked).split()), parent, *(self.open[-1][2:] if self.open else (0, False))))
+            self.blocks.append(Block(words, len(" ".join(self.linked).split()), *self.open[-1][1:]))
         self.text, self.linked = [], []
 
-    def _close(self, depth: int) -> None:
-        for tag, *_ in self.open[depth:]:
-            self.hidden -= tag in HIDDEN
-            self.links -= tag == "a"
-        del self.open[depth:]
+    def _place(self, tags: Iterable[str]) -> int:
+        """Where the innermost open element of ``tags`` is; 0 if there is none."""
+        return max((self.places[tag][-1] for tag in tags if self.places[tag]), default=0)
+
+    def _close(self, place: int) -> None:
+        for element in self.open[place:]:
+            self.places[element.tag].pop()
+        del self.open[place:]
+        for places in (self.block_places, self.hidden_places):
+            while places and places[-1] >= place:
+                places.pop()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        if tag not in INLINE:
-            self._end_block()
-            if (depth := next((i for i, e in enumerate(self.open) if e[0] == "p"), -1)) >= 0:
-                self._close(depth)  # a paragraph holds no blocks
+        if tag in BLOCKS:
+            if self.hidden_places and self.open[self.hidden_places[-1]].tag == "head":
+                self._close(self.hidden_places[-1])  # the head's end tag may be left out
+            if not self.hidden_places:
+                self.end_block()
+            hidden = self.hidden_places[-1] if self.hidden_places else 0
+            for starts, ended, around in IMPLIED_ENDS:
+                if tag in starts and (place := self._place(ended)) > max(self._place(around), hidden):
+                    self._close(place)
         elif tag == "br":
             self.text.append(" ")
         if tag in VOID:
             return
-        evidence, classed = self.open[-1][2:] if self.open else (0, False)
-        names = " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower()
+        _, parent, evidence, classed = self.open[-1]
+        names = HOLDS_NAMES.sub("", " ".join(value or "" for key, value in attrs if key in ("class", "id", "role")).lower())
         if evidence > 0:
             names = names.replace("header", "")  # content has its own header, with the title
-        named = tag not in ("html", "body") and BOILERPLATE_NAMES.search(names) is not None
-        if tag in CONTENT_TAGS and evidence >= 0 and not (named and classed):
-            # Set apart inside content, it may be a comment or a teaser: its text decides.
-            apart = classed and any(outer in CONTENT_TAGS for outer, *_ in self.open)
-            evidence, classed = int(not apart), False
+        named = 0 if tag in ("html", "body") else 2 if NOTICE_NAMES.search(names) else int(tag == "form" or LAYOUT_NAMES.search(names) is not None)
+        if tag in CONTENT_TAGS and evidence >= 0 and classed < 2 and not (named and classed):
+            # Set apart inside content, it may be a teaser: its text decides.
+            apart = classed and self._place(CONTENT_TAGS)
+            evidence, classed = int(not apart), 0
         elif tag in BOILERPLATE_TAGS and not (tag == "header" and evidence > 0):
             evidence = -1
         elif named and evidence >= 0:
-            evidence, classed = 0, True
+            evidence, classed = 0, max(named, classed)
         self.numbers += 1
-        self.open.append((tag, self.numbers, evidence, classed))
-        self.hidden += tag in HIDDEN
-        self.links += tag == "a"
+        self.places[tag].append(len(self.open))
+        if tag in BLOCKS:
+            self.block_places.append(len(self.open))
+            parent = parent if tag == "p" else self.numbers
+        if tag in HIDDEN:
+            self.hidden_places.append(len(self.open))
+        self.open.append(_Element(tag, parent, evidence, classed))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag not in INLINE:
-            self._end_block()
-        for depth in range(len(self.open) - 1, -1, -1):
-            if self.open[depth][0] == tag:
-                self._close(depth)
-                break
-            if tag in INLINE and self.open[depth][0] not in INLINE:
-                break
+        place = self._place([tag])
+        if tag in BLOCKS and not (self.hidden_places and place > self.hidden_places[0]):
+            self.end_block()
+        # The end of a phrase does not reach out of its block.
+        if place and (tag in BLOCKS or tag in HIDDEN or not self.block_places or place > self.block_places[-1]):
+            self._close(place)
 
     def handle_data(self, data: str) -> None:
-        if not self.hidden:
+        if not self.hidden_places:
             self.text.append(data)
-            if self.links > 0:
+            if self.places["a"]:
                 self.linked.append(data)
 
 
@@ -142,7 +198,7 @@ def page_blocks(html: str | None) -> list[Block]:
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
-    parser._end_block()
+    parser.end_block()
     return parser.blocks
 
 
@@ -235,8 +291,9 @@ def main_text(html: str | None, weights: np.ndarray) -> str:
     blocks = page_blocks(html)
     if not blocks:
         return ""
-    gains = features(blocks) @ weights
-    gains = np.clip(gains, -4, 4) + NAMED_COST * np.array([b.evidence for b in blocks]) - CLASS_COST * np.array([b.classed for b in blocks])
+    evidence = np.array([b.evidence for b in blocks])
+    gains = np.clip(features(blocks) @ weights, -TEXT_COST, TEXT_COST)
+    gains += np.select([evidence > 0, evidence < 0], [CONTENT_COST, -BOILERPLATE_COST], 0.0) - CLASS_COSTS[[b.classed for b in blocks]]
     # Labels are expected to change where the markup names a part, so no edge leads there.
     alike = lambda i, j: (blocks[i].evidence < 0, blocks[i].classed) == (blocks[j].evidence < 0, blocks[j].classed)
     edges = [(i, i + 1, ADJACENT_COST) for i in range(len(blocks) - 1) if alike(i, i + 1)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import os
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -319,6 +320,48 @@ def test_class_names_of_wrappers_do_not_hide_the_article():
     assert html_extraction.main_text(f"<nav><article>{long}</article></nav>", weights) == ""
 
 
+def test_phrases_and_formulas_stay_inside_their_paragraph():
+    weights = html_extraction.fit_weights([])
+    page = "<p>The value <math><mi>x</mi></math> is large. <svg><title>icon</title></svg>Next <label>word</label> here, <noscript><p>not</p></noscript>as well.</p>"
+    assert html_extraction.main_text(page, weights) == "The value x is large. Next word here, as well."
+    table = "<main><table><tr><td>A first cell.<td>A second cell.<tr><td><ul><li>One item.<li>Another item.</ul></table></main>"
+    assert html_extraction.main_text(table, weights) == "A first cell.\nA second cell.\nOne item.\nAnother item."
+
+
+def test_long_notices_and_comments_go_without_fitted_weights():
+    weights = html_extraction.fit_weights([])
+    long = " ".join(["word"] * 300) + "."
+    for extra in (f'<div id="cookie-notice"><p>{long}</p></div>', f'<section class="comments"><article><p>{long}</p></article></section>'):
+        assert html_extraction.main_text(f"<article><p>{long}</p><p>Short one.</p></article>{extra}", weights) == f"{long}\nShort one."
+    assert html_extraction.main_text(f'<form class="with-comments"><p>{long}</p></form>', weights) == long
+
+
+def test_neighbours_outvote_a_block_of_links_and_a_tag(monkeypatch):
+    weights = html_extraction.fit_weights([])
+    text = " ".join(["word"] * 30) + "."
+    links = "".join(f"<li><a href=/{i}>Another page</a></li>" for i in range(6))
+    page = f"<main><p>{text}</p><p><a href=/r>The whole report</a></p><p>{text}</p><ul>{links}</ul></main>"
+    assert html_extraction.main_text(page, weights) == f"{text}\nThe whole report\n{text}"
+    monkeypatch.setattr(html_extraction, "ADJACENT_COST", 0.0)
+    monkeypatch.setattr(html_extraction, "SAME_PARENT_COST", 0.0)
+    assert html_extraction.main_text(page, weights) == f"{text}\n{text}"
+
+
+def test_time_grows_with_the_length_of_a_page():
+    weights = html_extraction.fit_weights([])
+    start = time.monotonic()
+    for unclosed in ("<div>", "<b>", "<div></i>", "<p><span>"):
+        assert html_extraction.main_text(unclosed * 100_000 + "A sentence of a few words.", weights) == "A sentence of a few words."
+    paragraphs = "<p>A sentence of a few words.</p>" * 50_000
+    assert html_extraction.main_text(paragraphs, weights).count("\n") == 49_999
+    assert time.monotonic() - start < 60
+
+
+def test_an_empty_table_of_pages_gives_no_texts(spark):
+    pages = spark.createDataFrame([], "page_id int, url string, html string")
+    assert html_extraction.extracted_texts(pages, html_extraction.fit_on_pages(pages)).count() == 0
+
+
 def test_minimum_cut_costs_no_more_than_any_labelling():
     rng = np.random.default_rng(1)
     for _ in range(40):
