@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,6 +23,29 @@ def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{location.rstrip('/')}/{name}.parquet")
 
 
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def written_tables() -> Iterator[list[str]]:
+    """Collects where ``stored`` writes inside the block."""
+    outer, inner = _written.get(), []
+    token = _written.set(inner)
+    try:
+        yield inner
+    finally:
+        _written.reset(token)
+        if outer is not None:
+            outer += inner
+
+
+def remove_tables(spark: SparkSession, locations: Sequence[str]) -> None:
+    """Remove tables that ``stored`` wrote in this run and nothing will read again."""
+    for location in locations:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the cluster's shared folder and read back.
 
@@ -28,6 +53,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     and results that several later steps read are computed once.
     """
     location = save_table(df, fresh_location(df.sparkSession, name))
+    if (written := _written.get()) is not None:
+        written.append(location)
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 

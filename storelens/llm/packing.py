@@ -345,6 +345,26 @@ def packed_documents(docs: DataFrame, tokenizer: str = TOKENIZER, capacity: int
     return pack(stored(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "token-pieces"), capacity)
 
 
+def packed_sequences(docs: DataFrame, tokenizer: str = TOKENIZER, capacity: int = SEQUENCE_TOKENS, seed: int = 1) -> DataFrame:
+    """The packed sequences themselves, ready to train on, in random order.
+
+    ``sequence_id``, ``ids`` (the tokens as little-endian 32-bit numbers), and in the same
+    order the ``doc_ids`` and ``lengths`` of the pieces in it.  The plan numbers sequences by
+    the lengths in them; dealing them out by hash and sorting each part by another one undoes
+    that, so every stretch of the result has the corpus' own mixture of sources.
+    """
+    placed = pack(stored(token_pieces(docs, tokenizer, capacity=capacity), "token-pieces"), capacity)
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", F.hex("ids").alias("ids"))))
+    return (
+        placed.groupBy("sequence_id").agg(parts.alias("parts"))
+        .select(
+            "sequence_id", F.unhex(F.array_join("parts.ids", "")).alias("ids"),
+            F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"),
+        )
+        .sortWithinPartitions(F.xxhash64("sequence_id", F.lit(seed)))
+    )
+
+
 def run_packing(spark: SparkSession, location: str) -> DataFrame:
     """The corpus packed into sequences of at most 4,096 tokens."""
     return packed_documents(read_table(spark, location, "documents"))

@@ -146,7 +146,7 @@ def test_fingerprint_counts_bits_of_shingle_hashes():
 
 def test_mixture_uses_every_document_within_the_limit(docs, empty):
     rows = source_mixing.mixture(docs, repetition_limit=3.0, block_tokens=2000).collect()
-    assert Counter(r.key.doc_id for r in rows).keys() == {r[0] for r in corpus_rows()}
+    assert Counter(r.key.row.doc_id for r in rows).keys() == {r[0] for r in corpus_rows()}
     assert max(r.epoch for r in rows) < 3
     blocks = defaultdict(list)
     for r in rows:
@@ -157,6 +157,30 @@ def test_mixture_uses_every_document_within_the_limit(docs, empty):
     assert source_mixing.mix_documents(empty).count() == 0
 
 
+def test_each_use_of_a_source_has_its_own_order_and_a_shared_text_keeps_its_sources(spark):
+    rows = [(i, f"text {i}", "small") for i in range(20)] + [(i, f"long text {i} of the large source", "large") for i in range(200)]
+    docs = spark.createDataFrame([*rows, (1, "text 1", "large")], "doc_id int, text string, source string")
+    uses = defaultdict(list)
+    for r in source_mixing.mixture(docs, repetition_limit=2.0).orderBy("epoch", "block", "slot").collect():
+        uses[r.source, r.epoch].append(r.key.row.doc_id)
+    assert sorted(uses["small", 0]) == list(range(20)) and len(uses["large", 0]) == 201
+    assert uses["small", 1] != uses["small", 0][: len(uses["small", 1])]
+    mixed = source_mixing.mix_documents(docs).where("text = 'text 1'").collect()
+    assert {r.source for r in mixed} == {"small", "large"}
+
+
+def test_packed_sequences_hold_their_documents_tokens(docs, empty):
+    sequences = packing.packed_sequences(docs, capacity=512).collect()
+    pieces = Counter()
+    for s in sequences:
+        cuts = np.cumsum([0, *s.lengths]) * 4
+        assert cuts[-1] == len(s.ids) <= 2048
+        pieces.update((doc_id, bytes(s.ids[a:b])) for doc_id, a, b in zip(s.doc_ids, cuts, cuts[1:]))
+    assert pieces == Counter((r.doc_id, bytes(r.ids)) for r in packing.token_pieces(docs, capacity=512).collect())
+    assert [s.sequence_id for s in sequences] != sorted(s.sequence_id for s in sequences)
+    assert packing.packed_sequences(empty).count() == 0
+
+
 def test_mixing_exponent_meets_its_target(spark):
     shares = np.array([0.7, 0.2, 0.1])
     table = spark.createDataFrame([(float(s),) for s in shares], "share double")
