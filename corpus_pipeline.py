@@ -2,7 +2,12 @@
 
 Each stage takes (spark, docs, sf_dir) and returns a DataFrame; all but the last return
 the columns of the documents they get.  ``run`` writes each stage's result to the
-cluster's shared folder and gives it to the next.
+cluster's shared folder, gives it to the next, and then removes what the stage needed.
+
+Null and empty texts are documents without words: the quality rules reject them, and the
+later stages treat them as one text.  Repeated rows count as copies, other columns pass
+through whatever their names, very long texts are read whole, and an empty table gives an
+empty result.
 """
 
 from __future__ import annotations
@@ -10,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from storelens.llm import exact_dedup, packing, quality_rules, simhash_dedup, source_mixing
-from storelens.llm.common import read_table, stored
+from storelens.llm.common import read_table, remove_tables, stored, written_tables
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +40,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents' tokens packed into training sequences."""
-    return packing.packed_documents(docs)
+    """Training sequences in mixed order: their token ids, and the documents in them."""
+    return packing.packed_sequences(docs)
 
 
 STAGES = [
@@ -49,7 +54,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    docs = read_table(spark, sf_dir, "documents")
+    docs, used = read_table(spark, sf_dir, "documents"), []
     for name, stage in STAGES[:-1]:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        with written_tables() as written:
+            docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        *finished, result = written
+        remove_tables(spark, used + finished)
+        used = [result]
     return STAGES[-1][1](spark, docs, sf_dir)
