@@ -51,10 +51,11 @@ def matching_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     people = placed.groupBy(*place).agg(F.min("customer_id").alias("first"))
     same_name = placed.join(people, place).select("customer_id", "first")
     # Forms go by a hash; only those that several people share are joined, and pairs are compared in full.
-    spread = people.repartition(customers.sparkSession.sparkContext.defaultParallelism, "first")
+    spread = people.where("first IS NOT NULL").repartition(customers.sparkSession.sparkContext.defaultParallelism, "first")
+    # There are over a hundred forms for each name, so they are dealt out once for all steps that follow.
     forms = spread.select("first", "city", "country", F.explode(shortened("name", max_edits)).alias("form")).select(
         "first", F.xxhash64("form", "city", "country").alias("form")
-    )
+    ).repartition("form")
     shared = forms.groupBy("form").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("form")
     meeting = forms.join(shared, "form")
     pairs = meeting.join(meeting.select("form", F.col("first").alias("other")), "form").where("other < first").select("first", "other").distinct()
