@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import re
+import tempfile
 from contextlib import contextmanager
 
 import pytest
 
-from storelens.plans import identity
+from storelens.plans import identity, jobs
 from tests.golden_store import golden_store
 
 
@@ -41,3 +42,9 @@ def test_shortened_names_are_dealt_out_once(spark, plan_of):
     plan = plan_of(lambda: identity.matching_customers(golden_store(spark)["store_customer"]))
     dealt = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(form#", line) and "ReusedExchange" not in line]
     assert len(dealt) == 1
+
+
+def test_upsert_finds_the_lines_of_days_without_moving_them(spark, plan_of):
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/upsert"
+    plan = plan_of(lambda: jobs.incremental_sales_upsert(golden_store(spark), target))
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
