@@ -31,9 +31,10 @@ def _basket_rows(store: Store, item: str, album: bool = False, artist: bool = Fa
     with that item, which equals the row count of the literal invoice-to-line join.
     """
     copies = store["invoice"].groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_copies"))
-    lines = store["invoice_line"].groupBy("invoice_id", "track_id").agg(F.count(F.lit(1)).alias("_lines"))
+    # Lines hardly ever repeat a track of their invoice, so summing them before the join would only take memory.
+    lines = store["invoice_line"].select("invoice_id", "track_id")
     items = with_catalogue(lines, store, album=album, artist=artist, genre=genre).groupBy("invoice_id", item).agg(
-        F.sum("_lines").alias("_lines")
+        F.count(F.lit(1)).alias("_lines")
     )
     return items.join(copies, "invoice_id").select(
         "invoice_id", F.col(item).alias("item"), (F.col("_lines") * F.col("_copies")).alias("weight")
@@ -94,7 +95,7 @@ def run_also_bought_albums(spark: SparkSession, location: str) -> DataFrame:
 
 def genre_baskets(store: Store) -> DataFrame:
     """Distinct (invoice_id, genre_id, genre_name) reached from each invoice's lines."""
-    lines = store["invoice_line"].select("invoice_id", "track_id").distinct()
+    lines = store["invoice_line"].select("invoice_id", "track_id")
     return with_catalogue(lines, store, genre=True).select("invoice_id", "genre_id", "genre_name").distinct()
 
 

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from storelens.plans import identity, jobs
+from storelens.plans import affinity, identity, jobs
 from tests.golden_store import golden_store
 
 
@@ -48,3 +48,7 @@ def test_upsert_finds_the_lines_of_days_without_moving_them(spark, plan_of):
     target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/upsert"
     plan = plan_of(lambda: jobs.incremental_sales_upsert(golden_store(spark), target))
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_lines_are_not_summed_before_their_genre_is_known(spark, plan_of):
+    assert plan_of(lambda: affinity.genre_baskets(golden_store(spark))).count("HashAggregate(") == 2
