@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import hashlib
 import os
+import zlib
 from collections import Counter
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -113,14 +114,28 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def compact(ids: bytes) -> bytes:
+    """One or more 32-bit numbers, compressed; as 16-bit ones if they are small enough."""
+    numbers = np.frombuffer(ids, "<u4")
+    return zlib.compress(numbers.astype("<u2") if numbers.max() < 2**16 else numbers, 1)
+
+
+def expanded(data: bytes, length: int) -> bytes:
+    """The ``length`` 32-bit numbers that ``compact`` was given."""
+    numbers = zlib.decompress(data)
+    return np.frombuffer(numbers, f"<u{len(numbers) // length}").astype("<u4").tobytes()
+
+
 def token_pieces(
-    docs: DataFrame, tokenizer: str = TOKENIZER, end_token: int = END_TOKEN, capacity: int = SEQUENCE_TOKENS
+    docs: DataFrame, tokenizer: str = TOKENIZER, end_token: int = END_TOKEN, capacity: int = SEQUENCE_TOKENS,
+    compressed: bool = False,
 ) -> DataFrame:
     """The documents' tokens, cut where they exceed ``capacity``.
 
     ``doc_id``, ``piece`` (from 0), ``start`` (tokens before it), ``length`` and ``ids``
     (little-endian 32-bit numbers).  ``tokenizer`` is a file, in the folder that the
     environment variable TOKENIZER_DIR names on every machine unless the path is absolute.
+    ``compressed`` ids take about a third of the space; ``expanded`` undoes it.
     """
     end = np.array([end_token], "<u4").tobytes()
 
@@ -138,7 +153,7 @@ def token_pieces(
                 ids = words.encode(text.as_py() or b"") + end
                 for piece, start in enumerate(range(0, len(ids), 4 * capacity)):
                     part = ids[start : start + 4 * capacity]
-                    rows.append((doc_id.as_py(), piece, start // 4, len(part) // 4, part))
+                    rows.append((doc_id.as_py(), piece, start // 4, len(part) // 4, compact(part) if compressed else part))
                     if len(rows) == OUTPUT_ROWS:
                         yield batch_of(rows)
                         rows = []
@@ -352,15 +367,31 @@ def packed_sequences(docs: DataFrame, tokenizer: str = TOKENIZER, capacity: int
     order the ``doc_ids`` and ``lengths`` of the pieces in it.  The plan numbers sequences by
     the lengths in them; dealing them out by hash and sorting each part by another one undoes
     that, so every stretch of the result has the corpus' own mixture of sources.
+
+    The tokens are stored once and moved twice, to rank the pieces and to join them, so they
+    stay compressed until then.
     """
-    placed = pack(stored(token_pieces(docs, tokenizer, capacity=capacity), "token-pieces"), capacity)
-    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", F.hex("ids").alias("ids"))))
+    placed = pack(stored(token_pieces(docs, tokenizer, capacity=capacity, compressed=True), "token-pieces"), capacity)
+    parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+
+    def joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, batch.num_rows, OUTPUT_ROWS):
+                rows = batch.slice(first, OUTPUT_ROWS)
+                sequences = zip(rows.column("ids"), rows.column("lengths"))
+                ids = [b"".join(map(expanded, pieces.as_py(), lengths.as_py())) for pieces, lengths in sequences]
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column("sequence_id"), pa.array(ids, pa.binary()), rows.column("doc_ids"), rows.column("lengths")],
+                    ["sequence_id", "ids", "doc_ids", "lengths"],
+                )
+
     return (
         placed.groupBy("sequence_id").agg(parts.alias("parts"))
         .select(
-            "sequence_id", F.unhex(F.array_join("parts.ids", "")).alias("ids"),
+            "sequence_id", F.col("parts.ids").alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"), F.col("parts.length").alias("lengths"),
         )
+        .mapInArrow(joined, "sequence_id bigint, ids binary, doc_ids array<bigint>, lengths array<bigint>")
         .sortWithinPartitions(F.xxhash64("sequence_id", F.lit(seed)))
     )
 

@@ -19,6 +19,7 @@ from storelens.llm import (
     exact_dedup, html_extraction, license_scan, packing, quality_rules, sharding, simhash_dedup, source_mixing,
     substring_dedup, url_filter,
 )
+from storelens.llm.common import written_tables
 from tests.compare import assert_same
 
 # Columns named like those the operators make themselves.
@@ -181,6 +182,20 @@ def test_packed_sequences_hold_their_documents_tokens(docs, empty):
     assert packing.packed_sequences(empty).count() == 0
 
 
+def test_packed_tokens_are_moved_compressed(spark, docs):
+    with written_tables() as written:
+        packing.packed_sequences(docs)
+    (moved,) = written
+    rows = spark.read.parquet(moved).collect()
+    assert sum(len(r.ids) for r in rows) < 2 * sum(r.length for r in rows)
+
+
+@pytest.mark.parametrize("ids", [[1], [2**16 - 1, 0], [5, 2**16, 2**32 - 1]])
+def test_compressed_tokens_come_back(ids):
+    plain = np.array(ids, "<u4").tobytes()
+    assert packing.expanded(packing.compact(plain), len(ids)) == plain
+
+
 def test_mixing_exponent_meets_its_target(spark):
     shares = np.array([0.7, 0.2, 0.1])
     table = spark.createDataFrame([(float(s),) for s in shares], "share double")
