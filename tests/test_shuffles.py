@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from storelens.plans import affinity, identity, jobs
+from storelens.plans import affinity, facts, identity, jobs, quality
 from tests.golden_store import golden_store
 
 
@@ -52,3 +52,17 @@ def test_upsert_finds_the_lines_of_days_without_moving_them(spark, plan_of):
 
 def test_lines_are_not_summed_before_their_genre_is_known(spark, plan_of):
     assert plan_of(lambda: affinity.genre_baskets(golden_store(spark))).count("HashAggregate(") == 2
+
+
+@pytest.mark.parametrize("analysis", [quality.reconcile_invoice_totals])
+def test_lines_are_compared_in_parts_that_grow_in_number(spark, plan_of, monkeypatch, analysis):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 1)
+    store = golden_store(spark)
+    lines = store["invoice_line"].unionByName(store["invoice_line"]).unionByName(store["invoice_line"])
+    store = store.replace(invoice_line=lines)
+    plan = plan_of(lambda: analysis(store))
+    parts = max(lines.count(), spark.sparkContext.defaultParallelism)
+    assert re.search(rf"Exchange hashpartitioning\(invoice_line_id#\d+L?, {parts}\)", plan)
+    # The file parts themselves are not searched for copies: they are dealt out as they are.
+    scans = plan[plan.index("hashpartitioning(invoice_line_id#"):].split("hashpartitioning(invoice_id#")[0]
+    assert "Aggregate" not in scans
