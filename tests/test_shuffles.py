@@ -54,7 +54,7 @@ def test_lines_are_not_summed_before_their_genre_is_known(spark, plan_of):
     assert plan_of(lambda: affinity.genre_baskets(golden_store(spark))).count("HashAggregate(") == 2
 
 
-@pytest.mark.parametrize("analysis", [quality.reconcile_invoice_totals, customers.period_behavior_per_customer])
+@pytest.mark.parametrize("analysis", [quality.dedupe_invoice_lines, quality.reconcile_invoice_totals, customers.period_behavior_per_customer])
 def test_lines_are_compared_in_parts_that_grow_in_number(spark, plan_of, monkeypatch, analysis):
     monkeypatch.setattr(facts, "ROWS_PER_TASK", 1)
     store = golden_store(spark)
