@@ -6,9 +6,8 @@
 * ``top_ranked`` keeps rows ranked ``n`` or better within each group, ties included.
   A filter directly on ``rank()`` lets Spark insert a partial group limit before the
   shuffle, so a hot group sends at most ``n`` ranks' worth of rows per map task.
-* ``first_ranked`` keeps every row tied for first place in its group without a window:
-  the best sort key per group is a partial aggregate, and the rows holding it are found
-  by an equi-join on the group and the key, which spreads a hot group over many tasks.
+* ``first_ranked`` keeps every row tied for first place in its group in the same way, so
+  ``df`` is worked out and moved only once.
 """
 
 from __future__ import annotations
@@ -35,6 +34,4 @@ def first_ranked(df: DataFrame, group: Sequence[str], keys: Sequence[str]) -> Da
 
     Key columns must be non-NULL.  Equivalent to ``rank() == 1`` with every key descending.
     """
-    best = df.groupBy(*group).agg(F.max(F.struct(*[F.col(k) for k in keys])).alias("_best"))
-    best = best.select(*group, *[F.col("_best")[k].alias(k) for k in keys])
-    return df.join(best, on=[*group, *keys], how="left_semi")
+    return top_ranked(df, group, [F.col(k).desc() for k in keys], 1, "_rank").drop("_rank")

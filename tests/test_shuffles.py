@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from storelens.plans import affinity, customers, facts, identity, jobs, quality
+from storelens.plans import affinity, customers, facts, identity, jobs, products, quality
 from tests.golden_store import golden_store
 
 
@@ -66,3 +66,14 @@ def test_lines_are_compared_in_parts_that_grow_in_number(spark, plan_of, monkeyp
     # The file parts themselves are not searched for copies: they are dealt out as they are.
     scans = plan[plan.index("hashpartitioning(invoice_line_id#"):].split("hashpartitioning(invoice_id#")[0]
     assert "Aggregate" not in scans
+
+
+@pytest.mark.parametrize("analysis, key", [
+    (customers.top_track_per_customer, "track_id"),
+])
+def test_lines_are_summed_in_parts_that_grow_in_number(spark, plan_of, monkeypatch, analysis, key):
+    monkeypatch.setattr(facts, "ROWS_PER_TASK", 1)
+    store = golden_store(spark)
+    plan = plan_of(lambda: analysis(store))
+    parts = max(store["invoice_line"].count(), spark.sparkContext.defaultParallelism)
+    assert re.search(rf"Exchange hashpartitioning\({key}#\d+L?, {parts}\), REPARTITION_BY_NUM", plan)
