@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from storelens.functions.numbers import LINE_MONEY, MONEY_SUM, percent_half_up
 from storelens.functions.sqltext import cents, half_up
 from storelens.operators.topk import top_n, top_ranked
-from storelens.plans.facts import sales, track_sales, with_catalogue
+from storelens.plans.facts import line_parts, sales, summed_by_track, track_sales, with_catalogue
 from storelens.sources.store import Store, load_store
 
 DEFAULT_COUNTRY = "USA"
@@ -71,9 +71,8 @@ def genre_trend_by_year(store: Store) -> DataFrame:
 
     Lines whose track or genre is missing count in the year's revenue only.
     """
-    years = store["invoice"].select("invoice_id", F.year("invoice_date").alias("year"))
-    lines = store["invoice_line"].select("invoice_id", "track_id", (F.col("unit_price") * F.col("quantity")).alias("amount"))
-    per_track = years.join(lines, "invoice_id").groupBy("track_id", "year").agg(F.sum("amount").alias("amount"))
+    lines = sales(store, header_cols=("invoice_date",)).withColumn("year", F.year("invoice_date"))
+    per_track = summed_by_track(lines, line_parts(store), ("year",), amount=F.sum("line_revenue"))
     per_year = per_track.groupBy("year").agg(F.sum("amount").alias("whole"))
     per_genre = with_catalogue(per_track, store, genre=True).groupBy("genre_name", "year").agg(
         F.sum("amount").cast(LINE_MONEY).alias("revenue")
