@@ -73,6 +73,7 @@ def test_lines_are_compared_in_parts_that_grow_in_number(spark, plan_of, monkeyp
     (products.genre_trend_by_year, "track_id"),
     (customers.multi_genre_customers, "customer_id"),
     (products.regional_album_leaders, "track_id"),
+    (products.regional_leaders, "track_id"),
 ])
 def test_lines_are_summed_in_parts_that_grow_in_number(spark, plan_of, monkeypatch, analysis, key):
     monkeypatch.setattr(facts, "ROWS_PER_TASK", 1)
