@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.pairs import basket_pair_counts, line_pair_counts
 from storelens.operators.topk import top_n
-from storelens.plans.facts import with_catalogue
+from storelens.plans.facts import line_parts, with_catalogue
 from storelens.sources.store import Store, load_store
 
 
@@ -75,7 +75,7 @@ def also_bought_albums(store: Store, n: int = 5) -> DataFrame:
     Albums are told apart by id; equal counts go to the smaller suggested id.
     """
     lines = store["invoice_line"].select("invoice_id", "track_id")
-    baskets = with_catalogue(lines, store, album=True).select("invoice_id", "album_id")
+    baskets = with_catalogue(lines, store, album=True).select("invoice_id", "album_id").repartition(line_parts(store), "invoice_id")
     pairs = basket_pair_counts(baskets, "invoice_id", "album_id", "a", "b", "together")
     # Each pair suggests either album for the other.
     suggestion = lambda a, b: F.struct(F.col(a).alias("album_id"), F.col(b).alias("suggested_album_id"), "together")
