@@ -96,7 +96,8 @@ def run_also_bought_albums(spark: SparkSession, location: str) -> DataFrame:
 def genre_baskets(store: Store) -> DataFrame:
     """Distinct (invoice_id, genre_id, genre_name) reached from each invoice's lines."""
     lines = store["invoice_line"].select("invoice_id", "track_id")
-    return with_catalogue(lines, store, genre=True).select("invoice_id", "genre_id", "genre_name").distinct()
+    held = with_catalogue(lines, store, genre=True).select("invoice_id", "genre_id", "genre_name")
+    return held.repartition(line_parts(store), "invoice_id").distinct()
 
 
 def genre_affinity_baskets(store: Store) -> DataFrame:
