@@ -76,6 +76,7 @@ def test_lines_are_compared_in_parts_that_grow_in_number(spark, plan_of, monkeyp
     (products.regional_leaders, "track_id"),
     (affinity.also_bought_albums, "invoice_id"),
     (affinity.genre_pair_lift, "invoice_id"),
+    (affinity.genre_baskets, "invoice_id"),
 ])
 def test_lines_are_summed_in_parts_that_grow_in_number(spark, plan_of, monkeypatch, analysis, key):
     monkeypatch.setattr(facts, "ROWS_PER_TASK", 1)
