@@ -30,12 +30,14 @@ def _basket_rows(store: Store, item: str, album: bool = False, artist: bool = Fa
     The weight is the number of invoice rows for the id times the number of its lines
     with that item, which equals the row count of the literal invoice-to-line join.
     """
-    copies = store["invoice"].groupBy("invoice_id").agg(F.count(F.lit(1)).alias("_copies"))
+    parts = line_parts(store)
+    copies = store["invoice"].select("invoice_id").repartition(parts, "invoice_id").groupBy("invoice_id").agg(
+        F.count(F.lit(1)).alias("_copies")
+    )
     # Lines hardly ever repeat a track of their invoice, so summing them before the join would only take memory.
     lines = store["invoice_line"].select("invoice_id", "track_id")
-    items = with_catalogue(lines, store, album=album, artist=artist, genre=genre).groupBy("invoice_id", item).agg(
-        F.count(F.lit(1)).alias("_lines")
-    )
+    named = with_catalogue(lines, store, album=album, artist=artist, genre=genre).select("invoice_id", item)
+    items = named.repartition(parts, "invoice_id").groupBy("invoice_id", item).agg(F.count(F.lit(1)).alias("_lines"))
     return items.join(copies, "invoice_id").select(
         "invoice_id", F.col(item).alias("item"), (F.col("_lines") * F.col("_copies")).alias("weight")
     )

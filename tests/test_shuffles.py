@@ -77,6 +77,7 @@ def test_lines_are_compared_in_parts_that_grow_in_number(spark, plan_of, monkeyp
     (affinity.also_bought_albums, "invoice_id"),
     (affinity.genre_pair_lift, "invoice_id"),
     (affinity.genre_baskets, "invoice_id"),
+    (affinity.genre_affinity, "invoice_id"),
 ])
 def test_lines_are_summed_in_parts_that_grow_in_number(spark, plan_of, monkeypatch, analysis, key):
     monkeypatch.setattr(facts, "ROWS_PER_TASK", 1)
