@@ -5,15 +5,17 @@ taken further.  A customer contains a sequence if it fits from the left, each ge
 its earliest possible order, so one place for each customer and sequence is all that is
 kept.  Where each genre comes next after every order is worked out once, per customer
 and month, so that a customer with a large part of all orders is split over many tasks.
+It is dealt out by customer and order once, and every round of growing reads it from there.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.sequence import numbered_events
-from storelens.plans.facts import distinct_invoices
+from storelens.plans.facts import distinct_invoices, line_parts
 from storelens.session import fresh_location
 from storelens.sources.sinks import save_table
 from storelens.sources.store import Store, load_store
@@ -50,28 +52,28 @@ def frequent_genre_sequences(store: Store, min_support: float = 0.3) -> DataFram
 
     known = store["genre"].select("genre_id", F.col("name").alias("genre_name")).dropDuplicates(["genre_id"])
     tracks = store["track"].select("track_id", "genre_id").join(known.select("genre_id"), "genre_id")
-    bought = store["invoice_line"].select("invoice_id", "track_id").distinct().join(tracks, "track_id").select("invoice_id", "genre_id").distinct()
-    single = enough(
-        bought.join(invoices, "invoice_id").groupBy("genre_id").agg(F.count_distinct("customer_id").alias("customers"))
+    parts = max(line_parts(store), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    baskets = store["invoice_line"].select("invoice_id", "track_id").join(tracks, "track_id").select("invoice_id", "genre_id").repartition(
+        parts, "invoice_id"
+    ).groupBy("invoice_id").agg(F.collect_set("genre_id").alias("genres"))
+    orders = written(numbered_events(invoices.join(baskets, "invoice_id"), "customer_id", "invoice_date", "invoice_id"), "numbered-orders")
+    firsts = written(
+        orders.select("customer_id", F.explode("genres").alias("genre_id"), "position").groupBy("customer_id", "genre_id").agg(F.min("position").alias("position")),
+        "first-orders",
     )
+    single = enough(firsts.groupBy("genre_id").agg(F.count("customer_id").alias("customers")))
     names = {r.genre_id: r.genre_name for r in single.join(known, "genre_id").orderBy("genre_id").collect()}  # at most the store's genres
     genres = list(names)
     if not genres:
         return spark.createDataFrame([], "genre_ids array<bigint>, genre_names array<string>, customers bigint, support double, next_rate double")
-    baskets = bought.where(F.col("genre_id").isin(genres)).groupBy("invoice_id").agg(F.collect_set("genre_id").alias("genres"))
-    orders = written(numbered_events(invoices.join(baskets, "invoice_id"), "customer_id", "invoice_date", "invoice_id"), "numbered-orders")
-    following = written(next_positions(orders, genres), "next-genres")
+    following = next_positions(orders, genres).repartition(parts, "customer_id", "position").persist(StorageLevel.DISK_ONLY)
 
     # While they are counted, sequences go by a hash; ``known_sequences`` tells which one it is.
     named = lambda genre_ids: F.xxhash64(genre_ids).alias("sequence")
-    starts = orders.select("customer_id", F.explode("genres").alias("genre_id"), "position")
-    ends = starts.groupBy("customer_id", "genre_id").agg(F.min("position").alias("position")).select(
-        "customer_id", named(F.array("genre_id")), "position"
-    )
-    known_sequences, found = single.select(F.array("genre_id").alias("genre_ids")).select(named("genre_ids"), "genre_ids"), []
+    ends = firsts.where(F.col("genre_id").isin(genres)).select("customer_id", named(F.array("genre_id")), "position")
+    known_sequences, found = spark.createDataFrame([([g],) for g in genres], "genre_ids array<bigint>").select(named("genre_ids"), "genre_ids"), []
     place = F.create_map(*[F.lit(value) for pair in enumerate(genres) for value in reversed(pair)])
     while True:
-        ends = written(ends, "sequence-ends")
         frequent = enough(ends.groupBy("sequence").agg(F.count(F.lit(1)).alias("customers")))
         counts = written(frequent.join(known_sequences, "sequence").select("genre_ids", "customers"), "frequent-sequences")
         found.append(counts)
@@ -85,9 +87,14 @@ def frequent_genre_sequences(store: Store, min_support: float = 0.3) -> DataFram
             break
         known_sequences = longer.select(named("genre_ids"), "genre_ids")
         growing = longer.groupBy("sequence").agg(F.collect_list(F.struct("place", named("genre_ids"))).alias("longer"))
-        ends = ends.join(growing, "sequence").join(following, ["customer_id", "position"]).select(
-            "customer_id", F.explode("longer").alias("longer"), "next"
-        ).select("customer_id", "longer.sequence", F.get("next", F.col("longer.place")).alias("position")).where("position IS NOT NULL")
+        # What a sequence grows into is the same for all customers, so it is added after their rows have moved.
+        grown = ends.join(growing, "sequence", "left_semi").join(following, ["customer_id", "position"]).join(growing, "sequence")
+        ends = written(
+            grown.select("customer_id", F.explode("longer").alias("longer"), "next")
+            .select("customer_id", "longer.sequence", F.get("next", F.col("longer.place")).alias("position")).where("position IS NOT NULL"),
+            "sequence-ends",
+        )
+    following.unpersist()
     every = found[0]
     for counts in found[1:]:
         every = every.unionByName(counts)

@@ -8,7 +8,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from storelens.plans import affinity, customers, facts, identity, jobs, products, quality
+from storelens.plans import affinity, customers, facts, identity, jobs, products, quality, sequences
 from tests.golden_store import golden_store
 
 
@@ -85,3 +85,19 @@ def test_lines_are_summed_in_parts_that_grow_in_number(spark, plan_of, monkeypat
     plan = plan_of(lambda: analysis(store))
     parts = max(store["invoice_line"].count(), spark.sparkContext.defaultParallelism)
     assert re.search(rf"Exchange hashpartitioning\({key}#\d+L?, {parts}\), REPARTITION_BY_NUM", plan)
+
+
+def test_sequences_read_the_lines_once(spark, monkeypatch, capsys):
+    plans, save = [], sequences.save_table
+
+    def saved(df, location):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return save(df, location)
+
+    monkeypatch.setattr(sequences, "save_table", saved)
+    assert sequences.frequent_genre_sequences(golden_store(spark), 0.1).count()
+    assert sum("track_id" in plan for plan in plans) == 1
+    # The rounds find the places of later genres where they were dealt out first.
+    assert any("InMemoryTableScan" in plan for plan in plans)
