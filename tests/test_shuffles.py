@@ -87,6 +87,27 @@ def test_lines_are_summed_in_parts_that_grow_in_number(spark, plan_of, monkeypat
     assert re.search(rf"Exchange hashpartitioning\({key}#\d+L?, {parts}\), REPARTITION_BY_NUM", plan)
 
 
+def test_sales_lines_take_their_headers_where_they_are_written(spark, plan_of):
+    plan = plan_of(lambda: jobs.sales_lines(golden_store(spark)))
+    joins = [line for line in plan.splitlines() if "SortMergeJoin" in line]
+    # Nothing moves the rows after this join, the last one.
+    assert re.search(r"SortMergeJoin \[_part#\d+, invoice_id#\d+L?\]", joins[0])
+    assert "Exchange" not in plan[:plan.index(joins[0])]
+
+
+def test_sales_lines_are_written_in_runs_of_months(spark):
+    months = [(i, 1 if i < 30 else 2 if i < 35 else 3 + i % 10) for i in range(1000)]
+    headers = spark.createDataFrame(months, "invoice_id bigint, m int").selectExpr("invoice_id", "make_date(2020, m, 1) AS invoice_month")
+    headers = headers.unionByName(spark.sql("SELECT 1000L AS invoice_id, CAST(NULL AS date) AS invoice_month"))
+    rows = jobs._in_month_order(headers, 20).collect()
+    runs = {}
+    for r in rows:
+        runs.setdefault(r._part, []).append(str(r.invoice_month or ""))
+    assert len(rows) == 1001 and set(runs) == set(range(20))
+    assert max(map(len, runs.values())) < 100
+    assert all(max(runs[i]) <= min(runs[i + 1]) for i in range(19))
+
+
 def test_sequences_read_the_lines_once(spark, monkeypatch, capsys):
     plans, save = [], sequences.save_table
 
