@@ -14,18 +14,51 @@ name merge and never pair with themselves.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.pairs import basket_pair_counts, line_pair_counts
+from storelens.operators.ranks import with_position
 from storelens.operators.topk import top_n
-from storelens.plans.facts import line_parts, with_catalogue
+from storelens.plans.facts import catalogue, line_parts, with_catalogue
 from storelens.sources.store import Store, load_store
 
 
-def _basket_rows(store: Store, item: str, album: bool = False, artist: bool = False, genre: bool = False) -> DataFrame:
-    """(invoice_id, item, weight): joined basket rows per invoice and item, with their multiplicity.
+# Where the names of the items come from.
+ITEMS = {"genre_name": ("genre", "name"), "artist_name": ("artist", "name"), "album_title": ("album", "title")}
+
+# The table of ``with_kept_items``.
+KEPT_ITEMS = "kept_items"
+
+
+def _numbered_names(store: Store, item: str) -> DataFrame:
+    """(number, name): the distinct names of an item, numbered in code-point order."""
+    table, column = ITEMS[item]
+    names = store[table].select(F.col(column).alias("name")).where("name IS NOT NULL").distinct()
+    return with_position(names, [F.col("name")], "number")
+
+
+def _with_numbers(store: Store, item: str, names: DataFrame) -> Store:
+    """``store`` with the names of an item replaced by their numbers, which take less room in baskets and pairs."""
+    table, column = ITEMS[item]
+    rows = store[table].withColumnRenamed(column, "name").join(names, "name", "left").drop("name")
+    return store.replace(**{table: rows.withColumnRenamed("number", column)})
+
+
+def with_kept_items(store: Store) -> Store:
+    """``store`` with the item numbers of each invoice kept on the workers' disks, for several affinity reports."""
+    numbered = store
+    for item in ITEMS:
+        numbered = _with_numbers(numbered, item, _numbered_names(store, item))
+    names = catalogue(numbered, album=True, artist=True, genre=True, how="left").select("track_id", "genre_id", *ITEMS)
+    rows = store["invoice_line"].select("invoice_id", "track_id").join(names, "track_id").drop("track_id")
+    return store.replace(**{KEPT_ITEMS: rows.repartition(line_parts(store), "invoice_id").persist(StorageLevel.DISK_ONLY)})
+
+
+def _basket_rows(store: Store, names: DataFrame, item: str, **joined: bool) -> DataFrame:
+    """(invoice_id, item, weight): joined basket rows per invoice and item number, with their multiplicity.
 
     The weight is the number of invoice rows for the id times the number of its lines
     with that item, which equals the row count of the literal invoice-to-line join.
@@ -35,40 +68,50 @@ def _basket_rows(store: Store, item: str, album: bool = False, artist: bool = Fa
         F.count(F.lit(1)).alias("_copies")
     )
     # Lines hardly ever repeat a track of their invoice, so summing them before the join would only take memory.
-    lines = store["invoice_line"].select("invoice_id", "track_id")
-    named = with_catalogue(lines, store, album=album, artist=artist, genre=genre).select("invoice_id", item)
-    items = named.repartition(parts, "invoice_id").groupBy("invoice_id", item).agg(F.count(F.lit(1)).alias("_lines"))
+    if KEPT_ITEMS in store:
+        held = store[KEPT_ITEMS].select("invoice_id", item)
+    else:
+        lines = store["invoice_line"].select("invoice_id", "track_id")
+        held = with_catalogue(lines, _with_numbers(store, item, names), **joined).select("invoice_id", item).repartition(parts, "invoice_id")
+    items = held.groupBy("invoice_id", item).agg(F.count(F.lit(1)).alias("_lines"))
     return items.join(copies, "invoice_id").select(
         "invoice_id", F.col(item).alias("item"), (F.col("_lines") * F.col("_copies")).alias("weight")
     )
 
 
-def _top_pairs(pairs: DataFrame, a: str, b: str, count_col: str, n: int) -> DataFrame:
-    return top_n(pairs, n, [F.col(count_col).desc(), F.col(a).asc(), F.col(b).asc()])
+def _top_pairs(pairs: DataFrame, names: DataFrame, a: str, b: str, count_col: str, n: int) -> DataFrame:
+    order = [F.col(count_col).desc(), F.col(a).asc(), F.col(b).asc()]
+    best = top_n(pairs, n, order)
+    for column in (a, b):
+        best = best.withColumnRenamed(column, "number").join(names, "number").drop("number").withColumnRenamed("name", column)
+    return top_n(best.select(a, b, count_col), n, order)
 
 
 def genre_affinity(store: Store, n: int = 5, count: str = "lines") -> DataFrame:
     """The ``n`` genre-name pairs most often bought together (line pairs; ``count="baskets"`` for invoices)."""
-    rows = _basket_rows(store, "genre_name", genre=True)
+    names = _numbered_names(store, "genre_name")
+    rows = _basket_rows(store, names, "genre_name", genre=True)
     if count == "baskets":
         pairs = basket_pair_counts(rows, "invoice_id", "item", "genre_1", "genre_2", "genre_frequent_purchases")
     else:
         pairs = line_pair_counts(rows, "invoice_id", "item", "genre_1", "genre_2", "genre_frequent_purchases", weight="weight")
-    return _top_pairs(pairs, "genre_1", "genre_2", "genre_frequent_purchases", n)
+    return _top_pairs(pairs, names, "genre_1", "genre_2", "genre_frequent_purchases", n)
 
 
 def artist_affinity(store: Store, n: int = 5) -> DataFrame:
     """The ``n`` artist-name pairs with the most line pairs in one invoice."""
-    rows = _basket_rows(store, "artist_name", album=True, artist=True)
+    names = _numbered_names(store, "artist_name")
+    rows = _basket_rows(store, names, "artist_name", album=True, artist=True)
     pairs = line_pair_counts(rows, "invoice_id", "item", "artist_1", "artist_2", "artist_frequent_purchases", weight="weight")
-    return _top_pairs(pairs, "artist_1", "artist_2", "artist_frequent_purchases", n)
+    return _top_pairs(pairs, names, "artist_1", "artist_2", "artist_frequent_purchases", n)
 
 
 def album_affinity(store: Store, n: int = 5) -> DataFrame:
     """The ``n`` album-title pairs with the most line pairs in one invoice."""
-    rows = _basket_rows(store, "album_title", album=True)
+    names = _numbered_names(store, "album_title")
+    rows = _basket_rows(store, names, "album_title", album=True)
     pairs = line_pair_counts(rows, "invoice_id", "item", "album_1", "album_2", "album_frequent_purchases", weight="weight")
-    return _top_pairs(pairs, "album_1", "album_2", "album_frequent_purchases", n)
+    return _top_pairs(pairs, names, "album_1", "album_2", "album_frequent_purchases", n)
 
 
 def also_bought_albums(store: Store, n: int = 5) -> DataFrame:

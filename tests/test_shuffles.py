@@ -122,3 +122,14 @@ def test_sequences_read_the_lines_once(spark, monkeypatch, capsys):
     assert sum("track_id" in plan for plan in plans) == 1
     # The rounds find the places of later genres where they were dealt out first.
     assert any("InMemoryTableScan" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("analysis", [
+    products.top_tracks, products.top_genres_abroad, products.genre_sales_share, customers.top_track_per_customer,
+    customers.multi_genre_customers, affinity.genre_affinity, affinity.artist_affinity, affinity.album_affinity,
+])
+def test_reports_read_sales_that_are_kept(spark, plan_of, analysis):
+    store = golden_store(spark)
+    kept = affinity.with_kept_items(facts.with_kept_sales(store))
+    assert "InMemoryTableScan" in plan_of(lambda: analysis(kept))
+    assert sorted(map(repr, analysis(kept).collect())) == sorted(map(repr, analysis(store).collect()))
