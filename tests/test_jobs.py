@@ -83,6 +83,14 @@ def test_store_review_exports_every_report_with_its_rows(spark):
     assert rows["inactive_customers"] == 3 and rows["latest_sale_date"] == 1
 
 
+def test_review_joins_sales_once_for_all_reports(spark, monkeypatch):
+    given = []
+    seen = lambda store: given.append(store) or store["genre"]
+    monkeypatch.setattr(review, "REPORTS", {"first": (seen, ""), "second": (seen, "")})
+    review.store_report_export(golden_store(spark), _fresh() + "/review")
+    assert given[0] is given[1] and {"kept_sales", "kept_items"} <= set(given[0])
+
+
 def test_workbook_rows_are_in_report_order_and_match_the_files(spark):
     target = _fresh() + "/workbook"
     rows = review.review_workbook(golden_store(spark), target).orderBy("report", "position").collect()
