review_workbook: read orders and lines once for all reports

Symptom: The thirty reports of review_workbook read 183 million rows of a store with 6.7 million invoice lines and 1.6 million invoices.
Evidence: The lines were counted 16 times to size partitions, about 20 reports scanned the invoices again, two joined the lines again, eight summed the same market's sales per track, and every report's row positions were worked out twice.
Fix: Keep the customers' order summary and the home market's sales per track beside the joined sales, read item baskets from those sales, count each table once, and work out positions once.
Effect: at 1 GB of input CPU 5296 -> 3903 s, shuffle 12.60 -> 11.12 GB, spill 0.04 -> 0.00 GB, read 17.54 -> 14.79 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 907 -> 907 MB; at 6 GB of input CPU 23732 -> 16936 s, shuffle 83.23 -> 73.55 GB, spill 2.18 -> 0.97 GB, read 116.69 -> 99.75 GB, longest task 81 -> 79 s, peak JVM execution memory of a task 3749 -> 4118 MB.

@@ -22,19 +22,22 @@ from pyspark.sql import functions as F
 from storelens.operators.pairs import basket_pair_counts, line_pair_counts
 from storelens.operators.ranks import with_position
 from storelens.operators.topk import top_n
-from storelens.plans.facts import catalogue, line_parts, with_catalogue
+from storelens.plans.facts import catalogue, line_parts, sales, with_catalogue
 from storelens.sources.store import Store, load_store
 
 
 # Where the names of the items come from.
 ITEMS = {"genre_name": ("genre", "name"), "artist_name": ("artist", "name"), "album_title": ("album", "title")}
 
-# The table of ``with_kept_items``.
+# The tables of ``with_kept_items``.
 KEPT_ITEMS = "kept_items"
+NUMBERED = "numbered_{}"
 
 
 def _numbered_names(store: Store, item: str) -> DataFrame:
     """(number, name): the distinct names of an item, numbered in code-point order."""
+    if NUMBERED.format(item) in store:
+        return store[NUMBERED.format(item)]
     table, column = ITEMS[item]
     names = store[table].select(F.col(column).alias("name")).where("name IS NOT NULL").distinct()
     return with_position(names, [F.col("name")], "number")
@@ -48,12 +51,13 @@ def _with_numbers(store: Store, item: str, names: DataFrame) -> Store:
 
 
 def with_kept_items(store: Store) -> Store:
-    """``store`` with the item numbers of each invoice kept on the workers' disks, for several affinity reports."""
-    numbered = store
+    """``store`` with the item numbers of each joined sales line kept on the workers' disks, for several affinity reports."""
+    store = numbered = store.replace(**{NUMBERED.format(item): _numbered_names(store, item) for item in ITEMS})
     for item in ITEMS:
         numbered = _with_numbers(numbered, item, _numbered_names(store, item))
     names = catalogue(numbered, album=True, artist=True, genre=True, how="left").select("track_id", "genre_id", *ITEMS)
-    rows = store["invoice_line"].select("invoice_id", "track_id").join(names, "track_id").drop("track_id")
+    lines = sales(store, header_cols=("customer_id",), line_cols=("track_id",)).drop("_part")
+    rows = lines.join(names, "track_id").drop("track_id")
     return store.replace(**{KEPT_ITEMS: rows.repartition(line_parts(store), "invoice_id").persist(StorageLevel.DISK_ONLY)})
 
 
@@ -63,16 +67,15 @@ def _basket_rows(store: Store, names: DataFrame, item: str, **joined: bool) -> D
     The weight is the number of invoice rows for the id times the number of its lines
     with that item, which equals the row count of the literal invoice-to-line join.
     """
+    if KEPT_ITEMS in store:
+        return store[KEPT_ITEMS].groupBy("invoice_id", F.col(item).alias("item")).agg(F.count(F.lit(1)).alias("weight"))
     parts = line_parts(store)
     copies = store["invoice"].select("invoice_id").repartition(parts, "invoice_id").groupBy("invoice_id").agg(
         F.count(F.lit(1)).alias("_copies")
     )
     # Lines hardly ever repeat a track of their invoice, so summing them before the join would only take memory.
-    if KEPT_ITEMS in store:
-        held = store[KEPT_ITEMS].select("invoice_id", item)
-    else:
-        lines = store["invoice_line"].select("invoice_id", "track_id")
-        held = with_catalogue(lines, _with_numbers(store, item, names), **joined).select("invoice_id", item).repartition(parts, "invoice_id")
+    lines = store["invoice_line"].select("invoice_id", "track_id")
+    held = with_catalogue(lines, _with_numbers(store, item, names), **joined).select("invoice_id", item).repartition(parts, "invoice_id")
     items = held.groupBy("invoice_id", item).agg(F.count(F.lit(1)).alias("_lines"))
     return items.join(copies, "invoice_id").select(
         "invoice_id", F.col(item).alias("item"), (F.col("_lines") * F.col("_copies")).alias("weight")

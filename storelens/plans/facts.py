@@ -20,8 +20,10 @@ from storelens.sources.store import Store
 # Lines that a task compares or sums at once, whatever the size of the store.
 ROWS_PER_TASK = 500_000
 
-# The table of ``with_kept_sales``.
+# The tables of ``with_kept_sales``, ``with_kept_market`` and ``with_kept_orders``.
 KEPT_SALES = "kept_sales"
+KEPT_MARKET = "kept_market_{}"
+KEPT_ORDERS = "kept_orders"
 
 
 def market_filter(country: str | None = None, abroad_of: str | None = None) -> Column | None:
@@ -62,10 +64,22 @@ def with_kept_sales(store: Store) -> Store:
     return store.replace(**{KEPT_SALES: joined.persist(StorageLevel.DISK_ONLY)})
 
 
+def with_kept_market(store: Store, country: str) -> Store:
+    """``store`` with the sales per track billed in ``country`` kept, for several analyses of that market."""
+    return store.replace(**{KEPT_MARKET.format(country): track_sales(store, country).persist(StorageLevel.DISK_ONLY)})
+
+
+def with_kept_orders(store: Store) -> Store:
+    """``store`` with its customer summary kept, without ``distinct_invoices``, for several analyses of customers."""
+    return store.replace(**{KEPT_ORDERS: customer_summary(store).drop("distinct_invoices").persist(StorageLevel.DISK_ONLY)})
+
+
 def track_sales(store: Store, country: str | None = None, abroad_of: str | None = None,
                 by: tuple[str, ...] = ()) -> DataFrame:
     """Sales per ``track_id`` (and ``by`` columns of the header): header total summed once per
     line (``fanned_total``), line revenue and the number of joined lines."""
+    if not by and abroad_of is None and KEPT_MARKET.format(country) in store:
+        return store[KEPT_MARKET.format(country)]
     lines = sales(store, country, abroad_of, header_cols=("total", *by))
     return summed_by_track(
         lines, line_parts(store), by,
@@ -111,8 +125,7 @@ def with_catalogue(df: DataFrame, store: Store, album: bool = False, artist: boo
 
 def line_parts(store: Store) -> int:
     """How many parts the invoice lines are dealt out in, so that none grows with the store."""
-    lines = store["invoice_line"]
-    return max(lines.sparkSession.sparkContext.defaultParallelism, -(-lines.count() // ROWS_PER_TASK))
+    return max(store.spark.sparkContext.defaultParallelism, -(-store.row_count("invoice_line") // ROWS_PER_TASK))
 
 
 def in_parts(rows: DataFrame, key: str, parts: int) -> DataFrame:
@@ -154,6 +167,8 @@ def customer_summary(store: Store) -> DataFrame:
     ``first_purchase``/``last_purchase`` are the earliest and latest ``invoice_date``.
     Churn, risk and geography analyses derive from this one aggregate.
     """
+    if KEPT_ORDERS in store:
+        return store[KEPT_ORDERS]
     return store["invoice"].groupBy("customer_id", "billing_country").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_distinct("invoice_id").alias("distinct_invoices"),
@@ -165,6 +180,13 @@ def customer_summary(store: Store) -> DataFrame:
 
 def buyer_activity(store: Store) -> DataFrame:
     """One row per buying ``customer_id``: orders (rows), spend, first and last purchase."""
+    if KEPT_ORDERS in store:
+        return store[KEPT_ORDERS].groupBy("customer_id").agg(
+            F.sum("orders").alias("orders"),
+            F.sum("spend").cast(MONEY_SUM).alias("spend"),
+            F.min("first_purchase").alias("first_purchase"),
+            F.max("last_purchase").alias("last_purchase"),
+        )
     return store["invoice"].groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("total").cast(MONEY_SUM).alias("spend"),
@@ -173,6 +195,13 @@ def buyer_activity(store: Store) -> DataFrame:
     )
 
 
+def purchase_dates(store: Store) -> DataFrame:
+    """``invoice_date`` of the invoices, or only of each customer's last one if their summary is kept."""
+    if KEPT_ORDERS in store:
+        return store[KEPT_ORDERS].select(F.col("last_purchase").alias("invoice_date"))
+    return store["invoice"].select("invoice_date")
+
+
 def distinct_invoices(store: Store, where: Column | None = None) -> DataFrame:
     """Invoice rows, with redelivered copies removed (copies are identical), that meet ``where``."""
     rows = store["invoice"] if where is None else store["invoice"].filter(where)

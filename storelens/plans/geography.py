@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from storelens.functions.numbers import MONEY_SUM, mean_half_up
 from storelens.functions.sqltext import cents, half_up
 from storelens.operators.topk import top_n
+from storelens.plans.facts import customer_summary
 from storelens.sources.store import Store, load_store
 
 
@@ -71,17 +72,15 @@ def country_spend_profile(store: Store, tracks: str = "invoices") -> DataFrame:
     ``tracks="invoices"`` the "tracks" figure is the mean number of invoices, as in the
     store's original report; ``tracks="units"`` gives the mean number of units bought.
     """
-    inv = store["invoice"]
     if tracks == "units":
+        inv = store["invoice"]
         units = store["invoice_line"].groupBy("invoice_id").agg(F.sum("quantity").alias("units"))
         inv = inv.join(units, "invoice_id", "left").withColumn("units", F.coalesce("units", F.lit(0)))
         per_customer = inv.groupBy("customer_id", "billing_country").agg(
             F.sum("total").alias("spend"), F.sum("units").alias("measure")
         )
     else:
-        per_customer = inv.groupBy("customer_id", "billing_country").agg(
-            F.sum("total").alias("spend"), F.count(F.lit(1)).alias("measure")
-        )
+        per_customer = customer_summary(store).select("customer_id", "billing_country", "spend", F.col("orders").alias("measure"))
     return _spend_profile(per_customer, "measure")
 
 

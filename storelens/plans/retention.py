@@ -17,18 +17,18 @@ from storelens.functions.numbers import MEAN6, MONEY_SUM, mean_half_up, percent_
 from storelens.functions.sqltext import cents, half_up
 from storelens.functions.text import full_name
 from storelens.operators.ranks import count_below
-from storelens.plans.facts import buyer_activity, customer_summary
+from storelens.plans.facts import buyer_activity, customer_summary, purchase_dates
 from storelens.session import shared_root
 from storelens.sources.store import Store, load_store
 
 
 def latest_sale_date(store: Store) -> DataFrame:
     """One row: the latest invoice timestamp (NULL when there are no invoices)."""
-    return store["invoice"].agg(F.max("invoice_date").alias("latest_sales_date"))
+    return purchase_dates(store).agg(F.max("invoice_date").alias("latest_sales_date"))
 
 
 def _cutoff(store: Store, as_of: DateLike, months: int):
-    return months_before(anchor_date(store["invoice"], as_of), months)
+    return months_before(anchor_date(purchase_dates(store), as_of), months)
 
 
 def churn_rate(store: Store, as_of: DateLike = None, months: int = 6, buyers_only: bool = False) -> DataFrame:
@@ -149,7 +149,7 @@ def customer_risk_with_dormant(store: Store, as_of: DateLike = None, months: int
 
 def customer_lifetime_value(store: Store, as_of: DateLike = None, months: int = 6) -> DataFrame:
     """Historical lifetime value per buying customer, and whether they are active or churned."""
-    cutoff_date = F.add_months(anchor_date(store["invoice"], as_of), -months)
+    cutoff_date = F.add_months(anchor_date(purchase_dates(store), as_of), -months)
     activity = buyer_activity(store)
     names = store["store_customer"].select("customer_id", full_name().alias("customer_full_name"))
     rows = activity.join(names, "customer_id").select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from storelens.operators.ranks import with_position
 from storelens.plans import affinity, campaigns, customers, geography, products, retention
-from storelens.plans.facts import KEPT_SALES, with_kept_sales
+from storelens.plans.facts import with_kept_market, with_kept_orders, with_kept_sales
 from storelens.session import fresh_location
 from storelens.sources.sinks import export_report
 from storelens.sources.store import Store, load_store
@@ -68,16 +68,19 @@ def _text(df: DataFrame, column: str) -> Column:
 def _exported(store: Store, location: str) -> dict[str, tuple[list[str], DataFrame]]:
     """Write every report to its own folder; return its columns and its rows as text with their position.
 
-    Sales are joined once for all reports, and the items of each invoice found once.
+    What several reports read is worked out once: the joined sales, their items, the home
+    market's sales per track and the customers' orders.
     """
-    out, store = {}, affinity.with_kept_items(with_kept_sales(store))
+    tables = set(store)
+    store = with_kept_market(affinity.with_kept_items(with_kept_sales(with_kept_orders(store))), products.DEFAULT_COUNTRY)
+    out = {}
     for name, (analysis, keys) in REPORTS.items():
         result = analysis(store)
         placed = with_position(result, report_order(result, keys), "_position")
         rows = placed.select("_position", *[_text(result, c).alias(c) for c in result.columns])
         export_report(rows.drop("_position"), f"{location}/{name}")
         out[name] = result.columns, rows
-    for kept in (KEPT_SALES, affinity.KEPT_ITEMS):
+    for kept in set(store) - tables:
         store[kept].unpersist()
     return out
 

@@ -22,6 +22,7 @@ class Store(Mapping[str, DataFrame]):
     """The store's tables by name; every analysis takes one of these first."""
 
     tables: Mapping[str, DataFrame] = field(default_factory=dict)
+    counts: dict[str, int] = field(default_factory=dict, repr=False, compare=False)
 
     def __getitem__(self, name: str) -> DataFrame:
         try:
@@ -37,7 +38,13 @@ class Store(Mapping[str, DataFrame]):
 
     def replace(self, **tables: DataFrame) -> "Store":
         """A store with some tables swapped, e.g. the repaired customer table."""
-        return Store({**self.tables, **tables})
+        return Store({**self.tables, **tables}, {name: rows for name, rows in self.counts.items() if name not in tables})
+
+    def row_count(self, name: str) -> int:
+        """How many rows a table has; they are counted only once."""
+        if name not in self.counts:
+            self.counts[name] = self[name].count()
+        return self.counts[name]
 
     @property
     def spark(self) -> SparkSession:

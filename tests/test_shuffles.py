@@ -7,8 +7,9 @@ import tempfile
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import functions as F
 
-from storelens.plans import affinity, customers, facts, identity, jobs, products, quality, sequences
+from storelens.plans import affinity, customers, facts, identity, jobs, products, quality, review, sequences
 from tests.golden_store import golden_store
 
 
@@ -133,3 +134,47 @@ def test_reports_read_sales_that_are_kept(spark, plan_of, analysis):
     kept = affinity.with_kept_items(facts.with_kept_sales(store))
     assert "InMemoryTableScan" in plan_of(lambda: analysis(kept))
     assert sorted(map(repr, analysis(kept).collect())) == sorted(map(repr, analysis(store).collect()))
+
+
+def test_reports_of_a_review_share_what_they_read(spark, monkeypatch, capsys):
+    plans, place = [], review.with_position
+
+    def placed(df, *args):
+        capsys.readouterr()
+        df.explain()
+        plans.append(capsys.readouterr().out)
+        return place(df, *args)
+
+    monkeypatch.setattr(review, "with_position", placed)
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/workbook"
+    workbook = review.review_workbook(golden_store(spark), target)
+    kept = dict(zip(review.REPORTS, plans))
+    alone = {"customer_geography", "revenue_by_geography", "campaign_impact", "campaign_retention", "customers_by_country", "top_countries"}
+    assert {name for name, plan in kept.items() if "InMemoryTableScan" not in plan} == alone
+    capsys.readouterr()
+    workbook.explain()
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_reports_are_the_same_from_shared_tables(spark):
+    store = golden_store(spark)
+    invoice, line = store["invoice"], store["invoice_line"]
+    # One invoice comes twice, one has no country, and one has no lines.
+    first = invoice.orderBy("invoice_id").limit(1)
+    odd = first.withColumns({"invoice_id": F.lit(900).cast("bigint"), "billing_country": F.lit(None).cast("string")})
+    bare = odd.withColumn("invoice_id", F.lit(901).cast("bigint"))
+    more = line.limit(3).withColumns({"invoice_id": F.lit(900).cast("bigint"), "invoice_line_id": F.col("invoice_line_id") + 900})
+    store = store.replace(invoice=invoice.unionByName(first).unionByName(odd).unionByName(bare), invoice_line=line.unionByName(more))
+    kept = affinity.with_kept_items(facts.with_kept_sales(facts.with_kept_orders(store)))
+    kept = facts.with_kept_market(kept, products.DEFAULT_COUNTRY)
+    for name, (analysis, _) in review.REPORTS.items():
+        assert analysis(kept).dtypes == analysis(store).dtypes, name
+        assert sorted(map(repr, analysis(kept).collect())) == sorted(map(repr, analysis(store).collect())), name
+
+
+def test_rows_of_a_table_are_counted_once(spark):
+    store = golden_store(spark)
+    rows = store.row_count("invoice_line")
+    shorter = store["invoice_line"].limit(1)
+    assert store.replace(invoice=store["invoice"]).counts == {"invoice_line": rows}
+    assert store.replace(invoice_line=shorter).row_count("invoice_line") == 1
