duplicate_customers: move the fronts of shortened names, not all forms

Symptom: Comparing 200,000 customers wrote 408 MB of shuffle data, read 1505 MB and spilled 1295 MB.
Evidence: Each name has over a hundred shortened forms. All 28 million were shuffled, then read four times and sorted for each join of the same stage, with up to 1510 MB in one task.
Fix: Deal out only the 22 or so fronts of each name's forms, complete the forms where they arrive, and find shared ones in one sort. The number of tasks grows with the number of customers.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1786 -> 1112 s, shuffle 4.56 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 40 -> 7 s, peak JVM execution memory of a task 1007 -> 185 MB; at 6 GB of input CPU 10163 -> 5603 s, shuffle 27.64 -> 11.26 GB, spill 78.08 -> 0.00 GB, read 0.98 -> 0.98 GB, longest task 220 -> 11 s, peak JVM execution memory of a task 4396 -> 403 MB; with hot keys, at 1 GB of input CPU 1777 -> 1482 s, shuffle 4.79 -> 1.87 GB, spill 0.00 -> 0.00 GB, read 0.43 -> 0.43 GB, longest task 35 -> 7 s, peak JVM execution memory of a task 1041 -> 218 MB.

@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from storelens.operators.components import connected
 from storelens.sources.store import Store, load_store
 
+# Characters at the start of a shortened name that settle in which task it is compared.
+FRONT = 5
+
+# Names that a task compares at once, whatever the number of customers.
+NAMES_PER_TASK = 10_000
+
 
 def plain_text(value: str | Column) -> Column:
     """Lower case, white space around it removed and inside it made one space; NULL if nothing is left."""
@@ -15,20 +21,41 @@ def plain_text(value: str | Column) -> Column:
     return F.when(spaced != "", spaced)
 
 
-def shortened(text: str, deletions: int) -> Column:
-    """``text`` and all that is left of it after up to ``deletions`` deleted characters.
-
-    Two texts at most that many edits apart have one of these in common.
-    """
+def _left_over(text: Column, deletions: int) -> list[Column]:
+    """``text``, and what is left of it after each number of deleted characters up to ``deletions``."""
     # Characters are deleted from left to right, so each choice comes up once.
     without = lambda t: F.transform(
         F.sequence(t.start, F.greatest(F.length(t.text), t.start)),
         lambda i: F.struct(F.concat(F.substring(t.text, 1, i - 1), F.substring(t.text, i + 1, F.length(t.text))).alias("text"), i.alias("start")),
     )
-    found = [F.array(F.struct(F.col(text).alias("text"), F.lit(1).alias("start")))]
+    found = [F.array(F.struct(text.alias("text"), F.lit(1).alias("start")))]
     for _ in range(deletions):
         found.append(F.flatten(F.transform(found[-1], without)))
-    return F.concat(*found).getField("text")
+    return [texts.getField("text") for texts in found]
+
+
+def shortened(text: str, deletions: int) -> Column:
+    """``text`` and all that is left of it after up to ``deletions`` deleted characters.
+
+    Two texts at most that many edits apart have one of these in common.
+    """
+    return F.concat(*_left_over(F.col(text), deletions))
+
+
+def fronts(text: str, deletions: int) -> Column:
+    """All beginnings of the shortened forms of ``text``: ``front``, the ``rest`` of the text and the deletions ``left`` for it.
+
+    Each ``front`` followed by a shortened form of its ``rest`` is a shortened form of ``text``.
+    """
+    found = []
+    for used in range(deletions + 1):
+        last = FRONT + used  # this character stays, so that each choice comes up once
+        rest = F.substring(text, last + 1, 2**31 - 1)
+        begun = _left_over(F.substring(text, 1, last - 1), used)[-1]
+        found.append(F.transform(begun, lambda front: F.struct(
+            F.concat(front, F.substring(text, last, 1)).alias("front"), rest.alias("rest"), F.lit(deletions - used).alias("left")
+        )))
+    return F.concat(*found)
 
 
 def matching_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
@@ -50,15 +77,19 @@ def matching_customers(customers: DataFrame, max_edits: int = 2) -> DataFrame:
     placed = rows.where("named AND city IS NOT NULL AND country IS NOT NULL").select("customer_id", *place)
     people = placed.groupBy(*place).agg(F.min("customer_id").alias("first"))
     same_name = placed.join(people, place).select("customer_id", "first")
-    # Forms go by a hash; only those that several people share are joined, and pairs are compared in full.
-    spread = people.where("first IS NOT NULL").repartition(customers.sparkSession.sparkContext.defaultParallelism, "first")
-    # There are over a hundred forms for each name, so they are dealt out once for all steps that follow.
-    forms = spread.select("first", "city", "country", F.explode(shortened("name", max_edits)).alias("form")).select(
-        "first", F.xxhash64("form", "city", "country").alias("form")
-    ).repartition("form")
-    shared = forms.groupBy("form").agg(F.min("first").alias("low"), F.max("first").alias("high")).where("low < high").select("form")
-    meeting = forms.join(shared, "form")
-    pairs = meeting.join(meeting.select("form", F.col("first").alias("other")), "form").where("other < first").select("first", "other").distinct()
+    # There are over a hundred forms for each name, so only their fronts are dealt out, by a hash, and
+    # completed where they arrive.  Names that share a whole form there are compared in full.
+    parts = max(customers.sparkSession.sparkContext.defaultParallelism, -(-customers.count() // NAMES_PER_TASK))
+    spread = people.where("first IS NOT NULL").repartition(parts, "first")
+    begun = spread.select("first", "city", "country", F.inline(fronts("name", max_edits))).select(
+        "first", F.xxhash64("front", "city", "country").alias("form"), "rest", "left"
+    ).repartition(parts, "form")
+    endings = F.coalesce(*[F.when(F.col("left") == left, shortened("rest", left)) for left in range(max_edits + 1)])
+    forms = begun.select("first", "form", F.explode(endings).alias("ending")).withColumn("ending", F.xxhash64("ending"))
+    same_form = Window.partitionBy("form", "ending")
+    shared = forms.withColumns({"low": F.min("first").over(same_form), "high": F.max("first").over(same_form)}).where("low < high")
+    meeting = shared.groupBy("form", "ending").agg(F.collect_set("first").alias("others"))
+    pairs = meeting.select(F.explode("others").alias("first"), "others").select("first", F.explode("others").alias("other")).where("other < first").distinct()
     others = people.select(F.col("first").alias("other"), *[F.col(c).alias(f"other_{c}") for c in place])
     near = pairs.join(people, "first").join(others, "other").where(
         (F.col("city") == F.col("other_city")) & (F.col("country") == F.col("other_country")) & (F.levenshtein("name", "other_name") <= max_edits)

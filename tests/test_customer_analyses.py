@@ -12,6 +12,7 @@ from decimal import Decimal
 import duckdb
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from storelens.operators.asof import asof_totals
 from storelens.operators.components import connected
@@ -134,6 +135,18 @@ def test_people_entered_twice_are_found_despite_typing_errors(spark):
     assert {r.customer_id: (r.person_id, r.entries) for r in got} == {1: (1, 4), 2: (1, 4), 3: (1, 4), 5: (1, 4), 10: (10, 3), 11: (10, 3), 12: (10, 3), 13: (13, 2), 14: (13, 2)}
 
 
+def test_all_names_within_the_edits_are_linked(spark):
+    names = sorted({f"{'ab' * (i % 4)}{'b' * (i % 3)}a {'ca' * (i % 5)}{'abc'[i % 3]}" for i in range(60)})
+    rows = [(i, "x", "y", None, *name.split()) for i, name in enumerate(names)]
+    # Blank and missing names match nothing.
+    rows += [(900, "x", "y", None, None, "a"), (901, "x", "y", None, " ", "a"), (902, None, "y", None, *names[0].split())]
+    people = spark.createDataFrame(rows, "customer_id bigint, city string, country string, email string, first_name string, last_name string")
+    pairs = people.where("customer_id < 900").selectExpr("customer_id AS a", "concat_ws(' ', first_name, last_name) AS name")
+    close = pairs.join(pairs.toDF("b", "other"), F.expr("a > b AND levenshtein(name, other) <= 2")).select("a", "b")
+    assert close.count() > 20
+    assert sorted(identity.matching_customers(people).collect()) == sorted(close.collect())
+
+
 def test_shortened_names_meet_within_the_edits(spark):
     rng = random.Random(2)
     names = [("".join(rng.choice("abé") for _ in range(rng.randrange(1, 7))),) for _ in range(60)]

@@ -43,6 +43,8 @@ def test_shortened_names_are_dealt_out_once(spark, plan_of):
     plan = plan_of(lambda: identity.matching_customers(golden_store(spark)["store_customer"]))
     dealt = [line for line in plan.splitlines() if re.search(r"Exchange hashpartitioning\(form#", line) and "ReusedExchange" not in line]
     assert len(dealt) == 1
+    # The forms are completed only after that.
+    assert re.search(r"Generate explode\((?!others)", plan[:plan.index(dealt[0])])
 
 
 def test_upsert_finds_the_lines_of_days_without_moving_them(spark, plan_of):
