@@ -46,17 +46,21 @@ def frequent_genre_sequences(store: Store, min_support: float = 0.3) -> DataFram
     """
     spark = store.spark
     written = lambda df, name: spark.read.parquet(save_table(df, fresh_location(spark, name)))
-    invoices = distinct_invoices(store).select("invoice_id", "customer_id", "invoice_date")
+    parts = max(line_parts(store), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    dealt_out = store.replace(invoice=store["invoice"].repartition(parts, "invoice_id"))
+    invoices = distinct_invoices(dealt_out).select("invoice_id", "customer_id", "invoice_date")
     buyers = invoices.select(F.count_distinct("customer_id")).first()[0]
     enough = lambda counts: counts.where(F.col("customers") >= F.lit(min_support) * buyers)
 
     known = store["genre"].select("genre_id", F.col("name").alias("genre_name")).dropDuplicates(["genre_id"])
-    tracks = store["track"].select("track_id", "genre_id").join(known.select("genre_id"), "genre_id")
-    parts = max(line_parts(store), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    # A task holds its share of the catalogue in this join and lets the lines pass, instead of sorting them.
+    tracks = store["track"].select("track_id", "genre_id").join(known.select("genre_id"), "genre_id").hint("shuffle_hash")
     baskets = store["invoice_line"].select("invoice_id", "track_id").join(tracks, "track_id").select("invoice_id", "genre_id").repartition(
         parts, "invoice_id"
     ).groupBy("invoice_id").agg(F.collect_set("genre_id").alias("genres"))
-    orders = written(numbered_events(invoices.join(baskets, "invoice_id"), "customer_id", "invoice_date", "invoice_id"), "numbered-orders")
+    # Numbering reads the orders twice, so they are stored first.
+    held = written(invoices.join(baskets, "invoice_id"), "orders")
+    orders = written(numbered_events(held, "customer_id", "invoice_date", "invoice_id"), "numbered-orders")
     firsts = written(
         orders.select("customer_id", F.explode("genres").alias("genre_id"), "position").groupBy("customer_id", "genre_id").agg(F.min("position").alias("position")),
         "first-orders",

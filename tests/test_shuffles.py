@@ -121,8 +121,11 @@ def test_sequences_read_the_lines_once(spark, monkeypatch, capsys):
         return save(df, location)
 
     monkeypatch.setattr(sequences, "save_table", saved)
-    assert sequences.frequent_genre_sequences(golden_store(spark), 0.1).count()
+    with _settings(spark, **{"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert sequences.frequent_genre_sequences(golden_store(spark), 0.1).count()
     assert sum("track_id" in plan for plan in plans) == 1
+    lines = next(plan for plan in plans if "track_id" in plan)
+    assert len(re.findall(r"Join \[track_id#", lines)) == 1 and "ShuffledHashJoin [track_id#" in lines
     # The rounds find the places of later genres where they were dealt out first.
     assert any("InMemoryTableScan" in plan for plan in plans)
 
